@@ -75,3 +75,26 @@ def top_k_within(df: DataFrame, keys: list[str], order: list[Column], k: int, na
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def number_rows(df: DataFrame, name: str = "row_no") -> DataFrame:
+    """Number rows from 1 in partition order, as a file is read.
+
+    Each row gets its partition's offset (the row counts of all earlier
+    partitions, a table with one row per partition, broadcast) plus its index
+    inside the partition. The input must be deterministic, such as a file scan.
+    """
+    pid = F.shiftright(F.col(POSITION), _INDEX_BITS)
+    idx = F.col(POSITION).bitwiseAND(F.lit(_INDEX_MASK))
+    rows = df.withColumn(POSITION, F.monotonically_increasing_id()).withColumn("_pid", pid).withColumn("_idx", idx)
+    counts = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    numbered = rows.join(F.broadcast(offsets), "_pid").withColumn(
+        name, (F.col("_offset") + F.col("_idx") + 1).cast("bigint")
+    )
+    return numbered.drop("_pid", "_idx", "_offset", POSITION)
