@@ -145,7 +145,7 @@ class KnowledgeBaseJob:
     def lines(self) -> DataFrame:
         if self._lines is not None:
             return self._lines
-        return self.spark.read.parquet(self.input_path)
+        return tables.spread(self.spark.read.parquet(self.input_path), "key")
 
     def records(self) -> DataFrame:
         if self.source == "records":

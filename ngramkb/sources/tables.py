@@ -48,19 +48,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan over all cores when it has fewer splits than cores.
+
+    Large inputs arrive in many splits and are left alone; a small table held
+    in one or two row groups would otherwise be parsed by one or two tasks.
+    Hash partitioning on the key is deterministic, so a retried task sees the
+    same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def ngram_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw 3-gram corpus: key, line, shard, loaded_at."""
-    return read_table(spark, folder, NGRAM_LINES)
+    return spread(read_table(spark, folder, NGRAM_LINES), "key")
 
 
 def heldout_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out corpus lines in the same format: key, line."""
-    return read_table(spark, folder, HELDOUT_LINES).select("key", "line")
+    return spread(read_table(spark, folder, HELDOUT_LINES).select("key", "line"), "key")
 
 
 def context_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction request log."""
-    return read_table(spark, folder, CONTEXT_REQUESTS)
+    return spread(read_table(spark, folder, CONTEXT_REQUESTS), "request_id")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
