@@ -3,38 +3,69 @@
 A window ``row_number() OVER (PARTITION BY w1, w2 ...)`` sends every row of a
 word pair to one task; one hot pair can hold a large share of the corpus.
 Instead the rows are sorted globally with range partitioning, which splits a
-hot group across many partitions, and each row's rank is its position in the
-sorted order minus the position where its group starts:
+hot group across many partitions, and ranks are derived from positions:
 
 * ``_pos = monotonically_increasing_id()`` right after the sort encodes the
-  partition id (high bits) and the row's index inside that partition;
-* a small aggregate per (partition, group) gives the group's first index in
-  that partition and its row count there;
-* a window over that aggregate (at most one row per partition for a group)
-  adds up the rows of the group in earlier partitions.
-
-The sorted, positioned rows are checkpointed so that positions are fixed even
-if a task is re-run after an executor loss.
+  partition id (high bits) and the row's index inside that partition; the
+  sorted rows are written as a Parquet stage, so positions are data and stay
+  fixed if a task is re-run after an executor loss;
+* inside a partition a group is one contiguous run: a window partitioned by
+  the partition id (balanced, as range partitions are) finds where each run
+  starts;
+* only the first run of a partition can continue a group from earlier
+  partitions; a per-(partition, group) count summed over earlier partitions
+  gives that offset, carried by a table of one row per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ngramkb.session import work_path
+from ngramkb.sources import fs
+
 POSITION = "_pos"
 _INDEX_BITS = 33
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 
-def sort_and_position(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Globally sort by ``order`` and add ``_pos``; the result is checkpointed.
+def _pid() -> Column:
+    return F.shiftright(F.col(POSITION), _INDEX_BITS)
+
+
+def _idx() -> Column:
+    return F.col(POSITION).bitwiseAND(F.lit(_INDEX_MASK))
+
+
+def sort_and_position(
+    df: DataFrame, order: list[Column], path: str | None = None, after_sort: dict[str, Column] | None = None
+) -> DataFrame:
+    """Globally sort by ``order``, add ``_pos`` and write the rows as Parquet
+    at ``path`` (a fresh work folder by default); returns them read back.
 
-    The checkpoint keeps the range partitioning and the order inside each
-    partition, so partitions read back in sequence give the global order.
+    Each range partition becomes one part file, named in partition order, so
+    :func:`read_in_order` can stream the rows back in the global order.
+    ``after_sort`` columns are computed after the exchange, once per row in
+    the parallel sort tasks, rather than also in the sampling pass that sets
+    the range bounds.
     """
-    positioned = df.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id())
-    return positioned.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = path or work_path(spark, "positioned")
+    ordered = df.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id())
+    for name, col in (after_sort or {}).items():
+        ordered = ordered.withColumn(name, col)
+    ordered.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a :func:`sort_and_position` folder as partitions in file order."""
+    files = sorted(f for f in fs.data_files(spark, path) if f.endswith(".parquet"))
+    frames = [spark.read.parquet(f) for f in files]
+    return reduce(lambda a, b: a.union(b), frames)
 
 
 def rank_positioned(positioned: DataFrame, keys: list[str], name: str = "rank") -> DataFrame:
@@ -42,18 +73,29 @@ def rank_positioned(positioned: DataFrame, keys: list[str], name: str = "rank")
 
     ``keys`` must be the leading columns of the sort order and never null.
     """
-    pid = F.shiftright(F.col(POSITION), _INDEX_BITS)
-    idx = F.col(POSITION).bitwiseAND(F.lit(_INDEX_MASK))
-    rows = positioned.withColumn("_pid", pid).withColumn("_idx", idx)
-    starts = rows.groupBy("_pid", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
-    )
+    rows = positioned.withColumn("_pid", _pid()).withColumn("_idx", _idx())
+    in_part = Window.partitionBy("_pid").orderBy("_idx")
+    same = reduce(lambda a, b: a & b, [F.lag(k).over(in_part) == F.col(k) for k in keys])
+    rows = rows.withColumn("_start", ~F.coalesce(same, F.lit(False)))
+    upto = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_run", F.max(F.when(F.col("_start"), F.col("_idx"))).over(upto))
+
+    counts = positioned.groupBy(_pid().alias("_pid"), *keys).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ranked = rows.join(starts, ["_pid", *keys], "inner").withColumn(
-        name, (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("int")
+    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    firsts = positioned.where(_idx() == 0).select(_pid().alias("_pid"), *keys)
+    carried = firsts.join(before, ["_pid", *keys], "inner").select("_pid", "_before")
+
+    ranked = rows.join(F.broadcast(carried), "_pid", "left").withColumn(
+        name,
+        (
+            F.col("_idx")
+            - F.col("_run")
+            + 1
+            + F.when(F.col("_run") == 0, F.coalesce(F.col("_before"), F.lit(0))).otherwise(F.lit(0))
+        ).cast("int"),
     )
-    return ranked.drop("_pid", "_idx", "_n", "_first", "_before", POSITION)
+    return ranked.drop("_pid", "_idx", "_start", "_run", "_before", POSITION)
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:

@@ -182,11 +182,15 @@ class KnowledgeBaseJob:
         class_probs = self.spark.read.parquet(f"{self.done_path('classes')}/class_probs")
         small = class_probs.count() <= MAX_BROADCAST_CLASSES
         kb = knowledge_base_rows(counting.attach_probabilities(counts, class_probs, small))
-        positioned = ranking.sort_and_position(kb, kb_order())
         path = self._new_path("knowledge_base")
-        # One ordered file: partitions of the checkpointed sort are read in order.
-        stage_text.write_lines(positioned.coalesce(1), stage_text.scored_line(), f"{path}/text")
-        ranked = ranking.rank_positioned(positioned, ["w1", "w2"]).select(*KB_COLUMNS)
+        # Lines are formatted in the parallel sort stage; the one writer of
+        # the ordered file then only copies them, partition after partition.
+        positioned = ranking.sort_and_position(
+            kb, kb_order(), f"{path}/sorted", after_sort={"_line": stage_text.scored_line()}
+        )
+        ordered = ranking.read_in_order(self.spark, f"{path}/sorted").select("_line")
+        stage_text.write_lines(ordered.coalesce(1), F.col("_line"), f"{path}/text")
+        ranked = ranking.rank_positioned(positioned.drop("_line"), ["w1", "w2"]).select(*KB_COLUMNS)
         ranked.write.parquet(f"{path}/rows")
         fs.write_text(self.spark, f"{path}/_SUCCESS", "")
 
