@@ -53,19 +53,15 @@ def frequency_classes(counts: DataFrame) -> DataFrame:
 def class_probabilities(classes: DataFrame, total: DataFrame) -> DataFrame:
     """Attach prob = t_r / (N * n_r) to each class; no rows when N is 0.
 
-    ``total`` is a one-row frame, so the cross join is a broadcast nested loop
-    join against a single row.
+    ``total`` is a one-row frame; N enters as a scalar subquery, computed
+    once and handed to every task as a value.
     """
-    n = F.col("n").cast("double")
-    return (
-        classes.crossJoin(F.broadcast(total.select("n")))
-        .where(F.col("n") != 0)
-        .select(
-            "r",
-            "n_r",
-            "t_r",
-            (F.col("t_r").cast("double") / (n * F.col("n_r"))).alias("prob"),
-        )
+    n = total.select("n").scalar()
+    return classes.where(n != 0).select(
+        "r",
+        "n_r",
+        "t_r",
+        (F.col("t_r").cast("double") / (n.cast("double") * F.col("n_r"))).alias("prob"),
     )
 
 

@@ -37,8 +37,8 @@ def universe_stats(trigrams: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("c0") + F.col("c1")), F.lit(0).cast("bigint")).alias("n"),
         F.count(F.lit(1)).alias("trigrams"),
     )
-    words = vocabulary(trigrams).agg(F.count(F.lit(1)).alias("words"))
-    return sums.crossJoin(words).withColumn("universe", F.pow(F.col("words").cast("double"), 3))
+    words = vocabulary(trigrams).agg(F.count(F.lit(1))).scalar()
+    return sums.withColumn("words", words).withColumn("universe", F.pow(F.col("words").cast("double"), 3))
 
 
 def class_table(trigrams: DataFrame, stats: DataFrame) -> DataFrame:
@@ -53,12 +53,14 @@ def class_table(trigrams: DataFrame, stats: DataFrame) -> DataFrame:
     )
     seen = pairs.groupBy("k").agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("other").alias("t_k"))
     zero = stats.select(F.lit(0).cast("bigint").alias("k"))
-    classes = seen.join(zero, "k", "full_outer").crossJoin(F.broadcast(stats))
+    classes = seen.join(zero, "k", "full_outer")
+    universe = stats.select("universe").scalar()
+    n_trigrams = stats.select("trigrams").scalar()
     n_k = F.coalesce(F.col("n_pairs"), F.lit(0)).cast("double") + F.when(
-        F.col("k") == 0, 2.0 * (F.col("universe") - F.col("trigrams"))
+        F.col("k") == 0, 2.0 * (universe - n_trigrams)
     ).otherwise(F.lit(0.0))
     t_k = F.coalesce(F.col("t_k"), F.lit(0).cast("bigint"))
-    out = classes.select("k", n_k.alias("n_k"), t_k.alias("t_k"), "n")
+    out = classes.select("k", n_k.alias("n_k"), t_k.alias("t_k"), stats.select("n").scalar().alias("n"))
     out = out.where((F.col("n_k") > 0) | (F.col("k") == 0))
     return out.select(
         "k", "n_k", "t_k", F.try_divide(F.col("t_k").cast("double"), F.col("n").cast("double") * F.col("n_k")).alias("p_del")

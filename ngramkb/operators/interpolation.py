@@ -6,8 +6,8 @@ p1 = r(., ., c) / r(., ., .), all summed over corpus trigrams.
 
 The weights maximise the weighted held-out log-likelihood, a concave function
 on the simplex. It is maximised by a coarse-to-fine grid: each level scores a
-fixed number of candidate weight triples against every test row in one
-aggregation (a broadcast of at most a thousand candidates), then the next
+fixed number of candidate weight pairs (at most 31 x 31, exploded from a
+literal array) against every test row in one aggregation, then the next
 level zooms in around the best one.
 """
 
@@ -35,10 +35,8 @@ def bigram_probabilities(trigrams: DataFrame) -> DataFrame:
 def unigram_probabilities(trigrams: DataFrame) -> DataFrame:
     """c, p1 = r(., ., c) / r(., ., .)."""
     words = trigrams.groupBy(F.col("w3").alias("c")).agg(F.sum("r").alias("r"))
-    total = words.agg(F.sum("r").alias("rt"))
-    return words.crossJoin(F.broadcast(total)).where(F.col("rt") != 0).select(
-        "c", (F.col("r").cast("double") / F.col("rt").cast("double")).alias("p1")
-    )
+    total = words.agg(F.sum("r")).scalar()
+    return words.where(total != 0).select("c", (F.col("r").cast("double") / total.cast("double")).alias("p1"))
 
 
 def component_table(tests: DataFrame, trigrams: DataFrame) -> DataFrame:
@@ -61,8 +59,9 @@ def component_table(tests: DataFrame, trigrams: DataFrame) -> DataFrame:
     return joined.where(F.col("p1") > 0).groupBy("p1", "p2", "p3").agg(F.sum("weight").alias("weight"))
 
 
-def _grid(spark, step: float, center: tuple[float, float] | None, half: int | None) -> DataFrame:
-    """Candidate (l2, l3) on a grid of the simplex, optionally around ``center``."""
+def _grid(step: float, center: tuple[float, float] | None, half: int | None):
+    """Candidate (l2, l3) on a grid of the simplex, optionally around ``center``,
+    as one literal array (at most 31 x 31 entries) to explode per row."""
     n = round(1 / step)
     if center is None:
         i_range = range(0, n + 1)
@@ -72,24 +71,26 @@ def _grid(spark, step: float, center: tuple[float, float] | None, half: int | No
         i_range = range(max(0, ci - half), min(n, ci + half) + 1)
         j_range = range(max(0, cj - half), min(n, cj + half) + 1)
     cands = [(i * step, j * step) for i in i_range for j in j_range if i + j <= n]
-    return spark.createDataFrame(cands, "l2 double, l3 double")
+    return F.array(*[F.struct(F.lit(a).alias("l2"), F.lit(b).alias("l3")) for a, b in cands])
 
 
 def fit_weights(components: DataFrame) -> DataFrame:
     """One row: l1, l2, l3, loglik (per unit weight), n_used."""
-    spark = components.sparkSession
     best = None
     mix = F.col("p1") + F.col("l2") * (F.col("p2") - F.col("p1")) + F.col("l3") * (F.col("p3") - F.col("p1"))
     ll = F.when(mix > 0, F.col("weight") * F.log(mix)).otherwise(F.lit(float("-inf")))
     for step, half in GRID_LEVELS:
-        grid = _grid(spark, step, best, half)
-        scored = components.crossJoin(F.broadcast(grid)).groupBy("l2", "l3").agg(F.sum(ll).alias("ll"))
+        grid = _grid(step, best, half)
+        per_candidate = components.select("*", F.explode(grid).alias("_c")).select(
+            "p1", "p2", "p3", "weight", F.col("_c.l2").alias("l2"), F.col("_c.l3").alias("l3")
+        )
+        scored = per_candidate.groupBy("l2", "l3").agg(F.sum(ll).alias("ll"))
         top = scored.orderBy(F.desc("ll"), "l2", "l3").limit(1).collect()
         best = (top[0]["l2"], top[0]["l3"])
     l2, l3 = best
-    summary = components.crossJoin(
-        F.broadcast(spark.createDataFrame([(l2, l3)], "l2 double, l3 double"))
-    ).agg(F.sum(ll).alias("ll"), F.sum("weight").alias("n_used"))
+    summary = components.withColumn("l2", F.lit(l2)).withColumn("l3", F.lit(l3)).agg(
+        F.sum(ll).alias("ll"), F.sum("weight").alias("n_used")
+    )
     return summary.select(
         (1.0 - F.lit(l2) - F.lit(l3)).alias("l1"),
         F.lit(l2).alias("l2"),
@@ -107,16 +108,20 @@ def predict(contexts: DataFrame, trigrams: DataFrame, weights: DataFrame, k: int
     words per b can reach the top k; and a word outside both the trigram and
     the bigram lists scores l1 p1, so only the k best unigram words can.
     """
-    w = F.broadcast(weights.select("l1", "l2", "l3"))
+    l1, l2, l3 = (weights.select(c).scalar() for c in ("l1", "l2", "l3"))
     uni = unigram_probabilities(trigrams)
-    top_uni = top_k_within(uni.withColumn("_g", F.lit(0)), ["_g"], [F.desc("p1"), F.col("c")], k).select("c", "p1")
+    top_uni = top_k_within(uni.withColumn("_g", F.lit(0)), ["_g"], [F.desc("p1"), F.col("c")], k)
+    top_uni = top_uni.agg(F.collect_list(F.struct("c", "p1"))).scalar()
     bi = bigram_probabilities(trigrams)
     wanted_b = contexts.select(F.col("w2").alias("b")).distinct()
     bi = bi.join(wanted_b, "b", "left_semi")
     per_b = bi.join(uni, "c", "left").select("b", "c", "p2", F.coalesce("p1", F.lit(0.0)).alias("p1"))
-    per_b = per_b.unionByName(wanted_b.crossJoin(F.broadcast(top_uni)).withColumn("p2", F.lit(0.0)))
+    uni_rows = wanted_b.select("b", F.explode(top_uni).alias("_u")).select(
+        "b", F.col("_u.c").alias("c"), F.lit(0.0).alias("p2"), F.col("_u.p1").alias("p1")
+    )
+    per_b = per_b.unionByName(uni_rows)
     per_b = per_b.groupBy("b", "c").agg(F.max("p2").alias("p2"), F.max("p1").alias("p1"))
-    per_b = per_b.crossJoin(w).withColumn("score", F.col("l1") * F.col("p1") + F.col("l2") * F.col("p2"))
+    per_b = per_b.withColumn("score", l1 * F.col("p1") + l2 * F.col("p2"))
     best_b = top_k_within(per_b, ["b"], [F.desc("score"), F.col("c")], k).select(
         F.col("b").alias("w2"), F.col("c").alias("w3"), "score"
     )
@@ -126,16 +131,11 @@ def predict(contexts: DataFrame, trigrams: DataFrame, weights: DataFrame, k: int
         tri.select("w1", "w2", "w3", F.col("cond_prob").alias("p3"))
         .join(bi.select(F.col("b").alias("w2"), F.col("c").alias("w3"), "p2"), ["w2", "w3"], "left")
         .join(uni.select(F.col("c").alias("w3"), "p1"), "w3", "left")
-        .crossJoin(w)
         .select(
             "w1",
             "w2",
             "w3",
-            (
-                F.col("l1") * F.coalesce("p1", F.lit(0.0))
-                + F.col("l2") * F.coalesce("p2", F.lit(0.0))
-                + F.col("l3") * F.col("p3")
-            ).alias("score"),
+            (l1 * F.coalesce("p1", F.lit(0.0)) + l2 * F.coalesce("p2", F.lit(0.0)) + l3 * F.col("p3")).alias("score"),
         )
     )
     cands = tri.unionByName(from_b).groupBy("w1", "w2", "w3").agg(F.max("score").alias("prob"))

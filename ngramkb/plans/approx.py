@@ -40,10 +40,11 @@ def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = (
         split.where(tri)
         .select(F.explode(F.array("w1", "w2", "w3")).alias("word"))
-        .agg(_distinct("word").alias("words"))
+        .agg(_distinct("word"))
+        .scalar()
     )
-    return counts.crossJoin(words).select(
-        "ngrams", "trigrams", "contexts", "words", F.pow(F.col("words").cast("double"), 3).alias("universe")
+    return counts.select(
+        "ngrams", "trigrams", "contexts", words.alias("words"), F.pow(words.cast("double"), 3).alias("universe")
     )
 
 
@@ -54,9 +55,9 @@ def approx_context_heavy_hitters(spark: SparkSession, tables_dir: str, share: fl
     exact (well inside the allowed error) and a hot pair costs nothing extra.
     """
     contexts = prediction.context_totals(corpus_trigrams(tables.ngram_lines(spark, tables_dir)))
-    overall = contexts.agg(F.sum("total").alias("all_r"))
-    shares = contexts.crossJoin(F.broadcast(overall)).select(
-        "w1", "w2", (F.col("total").cast("double") / F.col("all_r").cast("double")).alias("share_estimate")
+    all_r = contexts.agg(F.sum("total")).scalar()
+    shares = contexts.select(
+        "w1", "w2", (F.col("total").cast("double") / all_r.cast("double")).alias("share_estimate")
     )
     return shares.where(F.col("share_estimate") >= share)
 

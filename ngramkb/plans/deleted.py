@@ -72,12 +72,11 @@ def probability_mass_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     model = _model(spark, tables_dir)
     seen = model.scored().agg(F.count(F.lit(1)).alias("n_rows"), F.sum("prob").alias("seen_mass"))
-    unseen = model.stats.crossJoin(model.p_unseen()).select(
-        (2.0 * F.col("p0") * (F.col("universe") - F.col("trigrams"))).alias("unseen_mass")
-    )
-    held = seen.crossJoin(unseen).select(
-        F.lit("deleted").alias("estimator"), "n_rows", "seen_mass", "unseen_mass",
-        (F.col("seen_mass") + F.col("unseen_mass")).alias("total_mass"),
+    p0 = model.p_unseen().select("p0").scalar()
+    unseen = 2.0 * p0 * (model.stats.select("universe").scalar() - model.stats.select("trigrams").scalar())
+    held = seen.select(
+        F.lit("deleted").alias("estimator"), "n_rows", "seen_mass", unseen.alias("unseen_mass"),
+        (F.col("seen_mass") + unseen).alias("total_mass"),
     )
     return pooled.unionByName(held)
 
@@ -85,10 +84,10 @@ def probability_mass_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_estimators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled and held-out probability and rank of every trigram side by side."""
     lines = tables.ngram_lines(spark, tables_dir)
-    total = counting.records_total(records.parse_ngram_records(lines)).select("n")
-    pooled = ranked_model(spark, tables_dir).crossJoin(F.broadcast(total)).select(
+    n = counting.records_total(records.parse_ngram_records(lines)).select("n").scalar()
+    pooled = ranked_model(spark, tables_dir).select(
         "w1", "w2", "w3",
-        (F.col("r").cast("double") / (2.0 * F.col("n").cast("double"))).alias("prob_pooled"),
+        (F.col("r").cast("double") / (2.0 * n.cast("double"))).alias("prob_pooled"),
         F.col("rank").alias("rank_pooled"),
     )
     held = _model(spark, tables_dir).ranked().select(

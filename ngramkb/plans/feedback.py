@@ -100,23 +100,22 @@ def tune_feedback_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     cands = corpus.join(fb, ["w1", "w2", "w3"], "full_outer").select(
         "w1", "w2", "w3", F.coalesce("pc", F.lit(0.0)).alias("pc"), F.coalesce("pf", F.lit(0.0)).alias("pf")
     )
-    weights = spark.createDataFrame([(w,) for w in MIX_WEIGHTS], "mix_weight double")
-    scored = cands.crossJoin(F.broadcast(weights)).withColumn(
+    each_weight = F.explode(F.array(*[F.lit(w) for w in MIX_WEIGHTS]))
+    scored = cands.withColumn("mix_weight", each_weight).withColumn(
         "score", (1 - F.col("mix_weight")) * F.col("pc") + F.col("mix_weight") * F.col("pf")
     ).where(F.col("score") > 0)
     best = scored.groupBy("w1", "w2", "mix_weight").agg(
         F.min(F.struct(F.negative("score").alias("neg"), F.col("w3"))).alias("b")
     ).select("w1", "w2", "mix_weight", F.col("b.w3").alias("prediction"))
-    n_tests = tests.agg(F.count(F.lit(1)).alias("n"))
-    per_weight = tests.crossJoin(F.broadcast(weights)).join(best, ["w1", "w2", "mix_weight"], "left")
+    n_tests = tests.agg(F.count(F.lit(1))).scalar()
+    per_weight = tests.withColumn("mix_weight", each_weight).join(best, ["w1", "w2", "mix_weight"], "left")
     hits = per_weight.groupBy("mix_weight").agg(
         F.sum((F.col("prediction") == F.col("next_word")).cast("int")).alias("hits")
     )
-    acc = weights.join(hits, "mix_weight", "left").crossJoin(n_tests).select(
-        "mix_weight", F.try_divide(F.coalesce("hits", F.lit(0)).cast("double"), F.col("n").cast("double")).alias("accuracy_at_1")
+    weights = spark.createDataFrame([(w,) for w in MIX_WEIGHTS], "mix_weight double")
+    acc = weights.join(hits, "mix_weight", "left").select(
+        "mix_weight", F.try_divide(F.coalesce("hits", F.lit(0)).cast("double"), n_tests.cast("double")).alias("accuracy_at_1")
     )
     order = F.struct(F.negative(F.coalesce("accuracy_at_1", F.lit(0.0))).alias("a"), F.col("mix_weight"))
-    chosen = acc.agg(F.min(order).alias("_best")).select(F.col("_best.mix_weight").alias("_chosen"))
-    return acc.crossJoin(chosen).select(
-        "mix_weight", "accuracy_at_1", (F.col("mix_weight") == F.col("_chosen")).alias("chosen")
-    )
+    chosen = acc.agg(F.min(order)["mix_weight"]).scalar()
+    return acc.select("mix_weight", "accuracy_at_1", (F.col("mix_weight") == chosen).alias("chosen"))

@@ -175,16 +175,16 @@ def top_contexts(spark: SparkSession, tables_dir: str, m: int = TOP_CONTEXTS) ->
     numbered in a single small window.
     """
     contexts = _context_table(spark, tables_dir)
-    overall = contexts.agg(F.sum("total").alias("all_r"))
+    all_r = contexts.agg(F.sum("total")).scalar()
     top = contexts.orderBy(F.desc("total"), "w1", "w2").limit(m)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(F.desc("total"), "w1", "w2")))
-    return numbered.crossJoin(F.broadcast(overall)).select(
+    return numbered.select(
         F.col("position").cast("int"),
         "w1",
         "w2",
         "total",
         "continuations",
-        (F.col("total").cast("double") / F.col("all_r").cast("double")).alias("share"),
+        (F.col("total").cast("double") / all_r.cast("double")).alias("share"),
     )
 
 
