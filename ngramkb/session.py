@@ -13,6 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Streaming deduplication keeps every request id and quarantined key it
+    # has seen; RocksDB keeps that state on local disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
