@@ -86,10 +86,17 @@ class DeletedModel:
     broadcast.
     """
 
-    def __init__(self, trigrams: DataFrame):
-        """``trigrams``: w1, w2, w3, c0, c1 (see :func:`trigram_fold_counts`)."""
+    def __init__(self, trigrams: DataFrame, universe: float | None = None):
+        """``trigrams``: w1, w2, w3, c0, c1 (see :func:`trigram_fold_counts`).
+
+        ``universe`` is the number of possible trigrams B; by default the
+        cube of the number of distinct words.
+        """
         self.trigrams = trigrams.select("w1", "w2", "w3", "c0", "c1").checkpoint(eager=True)
-        self.stats = universe_stats(self.trigrams).checkpoint(eager=True)
+        stats = universe_stats(self.trigrams)
+        if universe is not None:
+            stats = stats.withColumn("universe", F.lit(float(universe)))
+        self.stats = stats.checkpoint(eager=True)
         self.classes = class_table(self.trigrams, self.stats).checkpoint(eager=True)
         self._small = self.classes.count() <= MAX_BROADCAST_CLASSES
 

@@ -42,15 +42,25 @@ def invalid_reason(line: Column | str) -> Column:
     )
 
 
-def parse_ngram_records(lines: DataFrame) -> DataFrame:
+def parse_ngram_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Valid lines as typed records: key, ngram (raw first field), year, occurrences.
 
-    Repeated lines stay repeated: every delivered copy counts.
+    Repeated lines stay repeated: every delivered copy counts. With
+    ``on_error="fail"`` the first invalid line a task meets fails the job
+    with its key and reason (a JVM-side ``raise_error``); with ``"drop"``
+    invalid lines are left out (see :func:`quarantine` for keeping them).
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     parsed = with_parsed_fields(lines.select("key", "line"))
-    return parsed.where(F.col("reason").isNull()).select(
-        "key", F.col("ngram_raw").alias("ngram"), "year", "occurrences"
-    )
+    if on_error == "fail":
+        message = F.format_string("invalid corpus row key=%d (%s)", F.col("key"), F.col("reason"))
+        parsed = parsed.where(
+            F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+        )
+    else:
+        parsed = parsed.where(F.col("reason").isNull())
+    return parsed.select("key", F.col("ngram_raw").alias("ngram"), "year", "occurrences")
 
 
 def cleaned_records(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ngramkb.functions import text
-from ngramkb.operators import counting, ranking, records
+from ngramkb.operators import counting, deleted, ranking, records
 from ngramkb.operators.context import split_context
 from ngramkb.plans import sql as ref_sql
 from ngramkb.session import work_path
@@ -80,10 +80,45 @@ def rank_knowledge_base(kb: DataFrame) -> DataFrame:
     return ranked.select(*KB_COLUMNS)
 
 
-def knowledge_base(records_df: DataFrame) -> DataFrame:
-    """The ranked pooled knowledge base of cleaned records (key, ngram, occurrences)."""
+def knowledge_base(records_df: DataFrame, estimator: str = "pooled") -> DataFrame:
+    """The ranked knowledge base of cleaned records (key, ngram, occurrences).
+
+    ``estimator="pooled"`` scores every cleaned n-gram r / (2N);
+    ``"deleted"`` scores the proper trigrams with the two-fold held-out
+    estimate (ngram is then the three words joined by single spaces).
+    """
     counts = counting.fold_counts(records_df)
-    return rank_knowledge_base(knowledge_base_rows(score_pooled(counts)))
+    if estimator == "pooled":
+        return rank_knowledge_base(knowledge_base_rows(score_pooled(counts)))
+    if estimator != "deleted":
+        raise ValueError("estimator must be 'pooled' or 'deleted'")
+    model = deleted.DeletedModel(deleted.trigram_fold_counts(counts))
+    return model.ranked().select(
+        F.concat_ws(" ", "w1", "w2", "w3").alias("ngram"),
+        "w1",
+        "w2",
+        "w3",
+        F.lit(True).alias("is_trigram"),
+        (F.col("c0") + F.col("c1")).alias("r"),
+        "prob",
+        "rank",
+    )
+
+
+def write_knowledge_base(kb: DataFrame, path: str) -> DataFrame:
+    """Write ``kb`` (ngram, w1, w2, prob, ...) as one text file at ``path``,
+    ordered by w1, w2, prob descending, ngram, one ``ngram SP TAB prob``
+    line per row; returns the positioned rows.
+
+    The sort runs in parallel over range partitions that are staged as
+    Parquet beside the file; only the final copy into one file is serial.
+    """
+    spark = kb.sparkSession
+    staged = f"{path.rstrip('/')}-sorted"
+    positioned = ranking.sort_and_position(kb, kb_order(), staged, after_sort={"_line": stage_text.scored_line()})
+    ordered = ranking.read_in_order(spark, staged).select("_line")
+    stage_text.write_lines(ordered.coalesce(1), F.col("_line"), path)
+    return positioned.drop("_line")
 
 
 class KnowledgeBaseJob:
@@ -183,14 +218,8 @@ class KnowledgeBaseJob:
         small = class_probs.count() <= MAX_BROADCAST_CLASSES
         kb = knowledge_base_rows(counting.attach_probabilities(counts, class_probs, small))
         path = self._new_path("knowledge_base")
-        # Lines are formatted in the parallel sort stage; the one writer of
-        # the ordered file then only copies them, partition after partition.
-        positioned = ranking.sort_and_position(
-            kb, kb_order(), f"{path}/sorted", after_sort={"_line": stage_text.scored_line()}
-        )
-        ordered = ranking.read_in_order(self.spark, f"{path}/sorted").select("_line")
-        stage_text.write_lines(ordered.coalesce(1), F.col("_line"), f"{path}/text")
-        ranked = ranking.rank_positioned(positioned.drop("_line"), ["w1", "w2"]).select(*KB_COLUMNS)
+        positioned = write_knowledge_base(kb, f"{path}/text")
+        ranked = ranking.rank_positioned(positioned, ["w1", "w2"]).select(*KB_COLUMNS)
         ranked.write.parquet(f"{path}/rows")
         fs.write_text(self.spark, f"{path}/_SUCCESS", "")
 

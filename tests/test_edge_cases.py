@@ -100,3 +100,31 @@ def test_hebrew_example_probabilities(spark):
         "שולחן עבודה ירוק": 0.7,
         "שולחן עבודה מעץ": 0.3,
     }
+
+
+def test_parse_can_fail_fast(spark):
+    lines = spark.createDataFrame([(1, "a b c\t2000\t1"), (2, "a b c\t2000\tx")], "key bigint, line string")
+    with pytest.raises(Exception, match="key=2"):
+        records.parse_ngram_records(lines, on_error="fail").collect()
+    assert records.parse_ngram_records(lines.where("key = 1"), on_error="fail").count() == 1
+
+
+def test_deleted_estimator_option(spark):
+    rows = [(0, "a b c", 2000, 3), (1, "a b c", 2000, 1), (2, "a b d", 2000, 2), (3, "x y z", 2000, 1)]
+    kb = knowledge_base(records.cleaned_records(make_lines(spark, rows)), estimator="deleted")
+    got = {r["ngram"]: (r["r"], r["rank"]) for r in kb.collect()}
+    assert got == {"a b c": (4, 1), "a b d": (2, 2), "x y z": (1, 1)}
+
+
+def test_documents_token_cleaning_equals_trigram_cleaning(spark):
+    from ngramkb.functions import text
+    from ngramkb.operators.documents import trigram_records
+
+    # Made-up prose with punctuation, digits and combining marks.
+    docs = spark.createDataFrame(
+        [(1, "Hello, wórld! 42 times\tover\nand-over & R&D"), (2, "a b"), (3, None)], "doc_id bigint, text string"
+    )
+    raw = trigram_records(docs).select("doc_id", "seq", text.clean("ngram").alias("ngram"))
+    tok = trigram_records(docs, clean_tokens=True).select("doc_id", "seq", "ngram")
+    assert sorted(raw.collect()) == sorted(tok.collect())
+    assert raw.count() == 6
