@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ngramkb.functions import text
@@ -22,15 +22,27 @@ def split_context(df: DataFrame, ngram_col: str = "ngram") -> DataFrame:
     )
 
 
+def sum_by_trigram(df: DataFrame, values: dict[str, Column], ngram_col: str = "ngram") -> DataFrame:
+    """Sum ``values`` per trigram (w1, w2, w3) over the rows that are proper
+    trigrams; other rows are left out.
+
+    The trigram test is applied after the aggregation, as a flag aggregated
+    with the sums. A plain filter before it would be pushed down by the
+    optimizer, below any exchange, and evaluate the split and the cleaning
+    again on the unshuffled rows; a flag on aggregated rows cannot move, so
+    each expression runs once per row, in the parallel pre-aggregation.
+    """
+    split = split_context(df, ngram_col)
+    tri = F.col("is_trigram")
+    sums = [F.sum(F.when(tri, expr)).alias(name) for name, expr in values.items()]
+    grouped = split.groupBy("w1", "w2", "w3").agg(*sums, F.max(tri).alias("_tri"))
+    return grouped.where(F.col("_tri")).drop("_tri")
+
+
 def trigram_sums(df: DataFrame, value_cols: list[str], ngram_col: str = "ngram") -> DataFrame:
     """Merge cleaned n-grams that are the same trigram, summing ``value_cols``.
 
     Only proper trigrams are kept. Spellings that differ in whitespace runs
     split into the same (w1, w2, w3) and are added up.
     """
-    split = split_context(df.select(ngram_col, *value_cols), ngram_col)
-    return (
-        split.where("is_trigram")
-        .groupBy("w1", "w2", "w3")
-        .agg(*[F.sum(c).alias(c) for c in value_cols])
-    )
+    return sum_by_trigram(df.select(ngram_col, *value_cols), {c: F.col(c) for c in value_cols}, ngram_col)

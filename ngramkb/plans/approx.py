@@ -37,9 +37,10 @@ def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
         _distinct(F.when(tri, F.xxhash64("w1", "w2", "w3"))).alias("trigrams"),
         _distinct(F.when(tri, F.xxhash64("w1", "w2"))).alias("contexts"),
     )
+    # Exploding a null array yields no rows, so non-trigrams drop out without
+    # a filter the optimizer would move below the shuffle.
     words = (
-        split.where(tri)
-        .select(F.explode(F.array("w1", "w2", "w3")).alias("word"))
+        split.select(F.explode(F.when(tri, F.array("w1", "w2", "w3"))).alias("word"))
         .agg(_distinct("word"))
         .scalar()
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ngramkb.operators import evaluation, prediction, records
-from ngramkb.operators.context import split_context
+from ngramkb.operators.context import sum_by_trigram
 from ngramkb.operators.ranking import top_k_within
 from ngramkb.plans import sql as ref_sql
 from ngramkb.session import work_path
@@ -107,18 +107,15 @@ def corpus_trigrams(lines: DataFrame, folds: bool = False) -> DataFrame:
     Each record is split where it stands and summed once per trigram, so
     there is a single shuffle and it combines partially before moving.
     """
-    cleaned = records.cleaned_records(lines)
-    split = split_context(cleaned.select("key", "ngram", "occurrences")).where("is_trigram")
+    cleaned = records.cleaned_records(lines).select("key", "ngram", "occurrences")
     occ = F.col("occurrences")
-    aggs = [F.sum(occ).alias("r")]
+    values = {"r": occ}
     if folds:
         odd = records.fold_of("key") == 1
         zero = F.lit(0).cast("bigint")
-        aggs += [
-            F.sum(F.when(odd, zero).otherwise(occ)).alias("c0"),
-            F.sum(F.when(odd, occ).otherwise(zero)).alias("c1"),
-        ]
-    return split.groupBy("w1", "w2", "w3").agg(*aggs)
+        values["c0"] = F.when(odd, zero).otherwise(occ)
+        values["c1"] = F.when(odd, occ).otherwise(zero)
+    return sum_by_trigram(cleaned, values)
 
 
 def conditional_model(spark: SparkSession, tables_dir: str) -> DataFrame:
