@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -39,3 +42,20 @@ def test_top_k_matches_brute_force(spark):
         for r in df.withColumn("rank", F.row_number().over(w)).where("rank <= 3").collect()
     )
     assert got == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "a", "b", ""]), st.integers(0, 3)), min_size=1, max_size=300),
+    st.integers(1, 9),
+)
+def test_rank_property(spark, rows, parts):
+    data = [(g, s, f"n{i:04d}") for i, (g, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "w1 string, score int, name string").repartition(parts)
+    order = [F.desc("score"), F.col("name")]
+    got = {r["name"]: r["rank"] for r in rank_within(df, ["w1"], order).collect()}
+    want = {}
+    for g in {d[0] for d in data}:
+        members = sorted((d for d in data if d[0] == g), key=lambda d: (-d[1], d[2]))
+        want.update({d[2]: i for i, d in enumerate(members, 1)})
+    assert got == want
