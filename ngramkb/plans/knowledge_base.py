@@ -105,19 +105,22 @@ def knowledge_base(records_df: DataFrame, estimator: str = "pooled") -> DataFram
     )
 
 
-def write_knowledge_base(kb: DataFrame, path: str) -> DataFrame:
-    """Write ``kb`` (ngram, w1, w2, prob, ...) as one text file at ``path``,
-    ordered by w1, w2, prob descending, ngram, one ``ngram SP TAB prob``
-    line per row; returns the positioned rows.
+def write_knowledge_base(kb: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write ``kb`` (ngram, w1, w2, prob, ...) as text at ``path``, ordered
+    by w1, w2, prob descending, ngram, one ``ngram SP TAB prob`` line per
+    row; returns the positioned rows.
 
     The sort runs in parallel over range partitions that are staged as
-    Parquet beside the file; only the final copy into one file is serial.
+    Parquet beside the output. With ``single_file`` the staged partitions are
+    copied in order into one file (the only serial step); otherwise each
+    range partition becomes one part file and the files, taken in name
+    order, hold the global order.
     """
     spark = kb.sparkSession
     staged = f"{path.rstrip('/')}-sorted"
     positioned = ranking.sort_and_position(kb, kb_order(), staged, after_sort={"_line": stage_text.scored_line()})
     ordered = ranking.read_in_order(spark, staged).select("_line")
-    stage_text.write_lines(ordered.coalesce(1), F.col("_line"), path)
+    stage_text.write_lines(ordered.coalesce(1) if single_file else ordered, F.col("_line"), path)
     return positioned.drop("_line")
 
 

@@ -269,3 +269,15 @@ def test_feedback_weight_brute_force(spark, small, con):
         assert got[lam][0] == pytest.approx(acc)
     best = min(accs, key=lambda x: (-accs[x], x))
     assert [lam for lam, (_, ch) in got.items() if ch] == [best]
+
+
+def test_knowledge_base_file_lines(spark, small, con):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def fixed20(x):
+        return format(Decimal(repr(x)).quantize(Decimal(1).scaleb(-20), rounding=ROUND_HALF_UP), "f")
+
+    kb = con.execute(knowledge_base.KNOWLEDGE_BASE_SQL).fetchdf().sort_values(["w1", "w2", "rank"])
+    want = [f"{g} \t{fixed20(p)}" for g, p in zip(kb.ngram, kb.prob)]
+    got = [r["text"] for r in stages.write_knowledge_base_file(spark, small).orderBy("line_no").collect()]
+    assert got == want
