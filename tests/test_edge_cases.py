@@ -13,6 +13,7 @@ from ngramkb.sources import fs
 
 
 def test_strict_mode_fails_before_writing(spark, out_dir):
+    # Made-up lines: key 5 lacks its count field, key 3 has a letter for a count.
     lines = spark.createDataFrame(
         [(1, "a b c\t2000\t1"), (5, "a b c\t2000"), (3, "d e f\t2000\tx")], "key bigint, line string"
     )
@@ -103,6 +104,7 @@ def test_hebrew_example_probabilities(spark):
 
 
 def test_parse_can_fail_fast(spark):
+    # Made-up lines; key 2 is damaged on purpose.
     lines = spark.createDataFrame([(1, "a b c\t2000\t1"), (2, "a b c\t2000\tx")], "key bigint, line string")
     with pytest.raises(Exception, match="key=2"):
         records.parse_ngram_records(lines, on_error="fail").collect()
