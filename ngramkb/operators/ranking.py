@@ -65,7 +65,11 @@ def read_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a :func:`sort_and_position` folder as partitions in file order."""
     files = sorted(f for f in fs.data_files(spark, path) if f.endswith(".parquet"))
     frames = [spark.read.parquet(f) for f in files]
-    return reduce(lambda a, b: a.union(b), frames)
+    # Pairwise unions keep the plan about log2(files) deep however many range
+    # partitions there are; a union lists its children's partitions in order.
+    while len(frames) > 1:
+        frames = [frames[i].union(frames[i + 1]) if i + 1 < len(frames) else frames[i] for i in range(0, len(frames), 2)]
+    return frames[0]
 
 
 def rank_positioned(positioned: DataFrame, keys: list[str], name: str = "rank") -> DataFrame:
