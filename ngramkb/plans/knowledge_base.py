@@ -180,10 +180,13 @@ class KnowledgeBaseJob:
         return f"{self.output}/{stage}/{self.run_id}"
 
     # -- inputs ----------------------------------------------------------
-    def lines(self) -> DataFrame:
+    def lines(self, spread: bool = True) -> DataFrame:
+        """The corpus lines; ``spread`` hash-partitions a scan with fewer
+        splits than cores, for the stages that clean and split every line."""
         if self._lines is not None:
             return self._lines
-        return tables.spread(self.spark.read.parquet(self.input_path), "key")
+        raw = self.spark.read.parquet(self.input_path)
+        return tables.spread(raw, "key") if spread else raw
 
     def records(self) -> DataFrame:
         if self.source == "records":
@@ -195,7 +198,8 @@ class KnowledgeBaseJob:
 
     # -- stages ----------------------------------------------------------
     def _quarantine(self) -> None:
-        lines = self.lines()
+        # The validity test is cheap; only the invalid lines are shuffled.
+        lines = self.lines(spread=False)
         cols = [c for c in ("key", "line", "shard", "loaded_at") if c in lines.columns]
         bad = lines.select(*cols, records.invalid_reason("line").alias("reason")).where(
             F.col("reason").isNotNull()
@@ -233,7 +237,7 @@ class KnowledgeBaseJob:
         value is then None.
         """
         if self.strict and self.source != "records" and self.done_path("knowledge_base") is None:
-            bad = records.first_invalid_line(self.lines())
+            bad = records.first_invalid_line(self.lines(spread=False))
             if bad is not None:
                 raise InvalidCorpusRow(
                     f"invalid corpus row key={bad['key']} ({bad['reason']}): {bad['line']!r}"
