@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ngramkb.operators.context import trigram_sums
 from ngramkb.operators.ranking import rank_within
+from ngramkb.session import stage
 
 # Class tables hold one row per distinct fold count. Their values are positive
 # and sum to at most 2N, so there are fewer than 2*sqrt(N) of them; above this
@@ -81,8 +82,8 @@ def score(trigrams: DataFrame, classes: DataFrame, broadcast: bool) -> DataFrame
 class DeletedModel:
     """The held-out estimate of a fold-count table, with its pieces reusable.
 
-    The trigram table and the class table are checkpointed: both are read
-    several times, and the class table's size is checked before it is
+    The trigram, universe and class tables are staged as Parquet: each is
+    read several times, and the class table's size is checked before it is
     broadcast.
     """
 
@@ -92,12 +93,12 @@ class DeletedModel:
         ``universe`` is the number of possible trigrams B; by default the
         cube of the number of distinct words.
         """
-        self.trigrams = trigrams.select("w1", "w2", "w3", "c0", "c1").checkpoint(eager=True)
+        self.trigrams = stage(trigrams.select("w1", "w2", "w3", "c0", "c1"), "deleted-trigrams")
         stats = universe_stats(self.trigrams)
         if universe is not None:
             stats = stats.withColumn("universe", F.lit(float(universe)))
-        self.stats = stats.checkpoint(eager=True)
-        self.classes = class_table(self.trigrams, self.stats).checkpoint(eager=True)
+        self.stats = stage(stats, "deleted-stats")
+        self.classes = stage(class_table(self.trigrams, self.stats), "deleted-classes")
         self._small = self.classes.count() <= MAX_BROADCAST_CLASSES
 
     def scored(self) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from ngramkb.operators import evaluation, interpolation, prediction
 from ngramkb.plans.prediction import PREDICT_K, corpus_trigrams
+from ngramkb.session import stage
 from ngramkb.sources import tables
 
 
 def _fit(spark: SparkSession, tables_dir: str, trigrams: DataFrame) -> DataFrame:
     tests = evaluation.test_trigrams(tables.heldout_lines(spark, tables_dir))
-    components = interpolation.component_table(tests, trigrams).checkpoint(eager=True)
+    components = stage(interpolation.component_table(tests, trigrams), "interpolation-components")
     return interpolation.fit_weights(components)
 
 
 def fit_interpolation_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights l1, l2, l3 of unigram, bigram and trigram estimates that best
     predict the held-out lines, with the mean log-likelihood they reach."""
-    trigrams = corpus_trigrams(tables.ngram_lines(spark, tables_dir)).checkpoint(eager=True)
+    trigrams = stage(corpus_trigrams(tables.ngram_lines(spark, tables_dir)), "corpus-trigrams")
     return _fit(spark, tables_dir, trigrams)
 
 
@@ -31,8 +32,8 @@ def predict_interpolated(spark: SparkSession, tables_dir: str, k: int = PREDICT_
     Unlike the unsmoothed predictor it answers every request with both words
     present, backing off to bigram and unigram evidence for unknown pairs.
     """
-    trigrams = corpus_trigrams(tables.ngram_lines(spark, tables_dir)).checkpoint(eager=True)
-    weights = _fit(spark, tables_dir, trigrams)
+    trigrams = stage(corpus_trigrams(tables.ngram_lines(spark, tables_dir)), "corpus-trigrams")
+    weights = stage(_fit(spark, tables_dir, trigrams), "interpolation-weights")
     asked = prediction.cleaned_requests(tables.context_requests(spark, tables_dir)).where(
         F.col("w1").isNotNull() & F.col("w2").isNotNull()
     )
