@@ -211,10 +211,11 @@ class KnowledgeBaseJob:
 
     def _classes(self) -> None:
         counts = self.spark.read.parquet(self.done_path("fold_counts"))
-        total = counting.corpus_total(counts)
-        classes = counting.class_probabilities(counting.frequency_classes(counts), total)
         path = self._new_path("classes")
-        total.write.parquet(f"{path}/total")
+        counting.corpus_total(counts).write.parquet(f"{path}/total")
+        # N is read back from the written total, as every task's constant.
+        total = self.spark.read.parquet(f"{path}/total")
+        classes = counting.class_probabilities(counting.frequency_classes(counts), total)
         classes.write.parquet(f"{path}/class_probs")
         # The run folder's own marker commits the stage after both parts exist.
         fs.write_text(self.spark, f"{path}/_SUCCESS", "")
