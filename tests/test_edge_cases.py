@@ -67,7 +67,8 @@ def test_ties_order_by_ngram_and_high_probabilities_first(spark):
 
 
 def test_probability_laws_hold_under_any_split(spark):
-    rows = [(k, f"w{k % 5} w{k % 3} w{k % 7}", 2000, 1 + k % 4) for k in range(200)]
+    a, b, c = "abcde", "fgh", "ijklmno"
+    rows = [(k, f"{a[k % 5]} {b[k % 3]} {c[k % 7]}", 2000, 1 + k % 4) for k in range(200)]
     lines = make_lines(spark, rows)
     for parts in (1, 5):
         kb = knowledge_base(records.cleaned_records(lines.repartition(parts)))

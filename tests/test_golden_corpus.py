@@ -159,3 +159,29 @@ def test_partitioning_changes_nothing(spark, golden):
     one = counting.fold_counts(records.cleaned_records(golden.coalesce(1)))
     many = counting.fold_counts(records.cleaned_records(golden.repartition(7, F.col("key"))))
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_parallel_part_files_keep_global_order(spark, out_dir):
+    from ngramkb.plans.knowledge_base import knowledge_base_rows, score_pooled, write_knowledge_base
+
+    a, b, c = "abcdefghijk", "lmnopqr", "stuvwxyzbcdef"
+    rows = [(k, f"{a[k % 11]}x {b[k % 7]}y {c[k % 13]}z", 2000, 1 + k % 5) for k in range(600)]
+    counts = counting.fold_counts(records.cleaned_records(make_lines(spark, rows)))
+    kb = knowledge_base_rows(score_pooled(counts))
+    # Keep the small input in several range partitions, as a large one is.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_knowledge_base(kb, f"{out_dir}/parts", single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    files = sorted(f for f in fs.data_files(spark, f"{out_dir}/parts") if f.endswith(".txt"))
+    assert len(files) > 1
+    lines = []
+    for f in files:
+        with open(f.replace("file:", ""), encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    got = [ln.split(" \t")[0] for ln in lines]
+    want = [r["ngram"] for r in kb.orderBy("w1", "w2", F.desc("prob"), "ngram").collect()]
+    assert got == want
