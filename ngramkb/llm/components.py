@@ -3,6 +3,10 @@ into bounded blocks for pairwise work."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +65,52 @@ def pair_blocks(members: DataFrame, group: str, node: str, rows: int = 1024, per
     dealt = dealt.withColumn("_o", F.explode(F.sequence(F.lit(0), (F.col("_m") - 1).cast("int"))))
     dealt = dealt.withColumns({"left": F.least("part", "_o"), "right": F.greatest("part", "_o")})
     return dealt.withColumn("task", F.pmod(F.xxhash64(group, "left", "right"), F.lit(tasks))).drop("_n", "_m", "_o")
+
+
+def compare_members(
+    members: DataFrame, group: str, payload: str, similar: Callable[[list, list], np.ndarray], rows: int = 1024
+) -> DataFrame:
+    """Compare all pairs of members within each group, block by block.
+
+    ``members`` has ``group``, node (long), weight (how many rows the node stands
+    for) and ``payload``. ``similar`` takes two lists of payloads and returns the
+    matrix of those that are linked (the same list twice within a part). No pair becomes a row: each block returns for
+    each of its nodes the weight of the nodes linked with it, and the smallest node
+    it reaches within the block.
+
+    Returns node, links and root; a node has a row for each block it was in.
+    """
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (_, left, right), own in block.groupby([group, "left", "right"], sort=False):
+            own = own.drop_duplicates("node").sort_values("node")
+            node, weight = own["node"].to_numpy(), own["weight"].to_numpy()
+            first = own["part"].to_numpy() == left
+            linked = np.zeros((len(own), len(own)), bool)
+            these = list(own[payload][first])
+            found = similar(these, these if left == right else list(own[payload][~first]))
+            if left == right:
+                linked[:] = found
+                np.fill_diagonal(linked, False)
+            else:
+                linked[np.ix_(first, ~first)] = found
+                linked |= linked.T
+            root, before = np.arange(len(own)), None
+            while before is None or (root != before).any():
+                before = root
+                root = np.minimum(root, np.where(linked, root, len(own)).min(1))
+                root = root[root]
+            out.append(pd.DataFrame({"node": node, "links": linked @ weight, "root": node[root]}))
+        return pd.concat(out)
+
+    dealt = pair_blocks(members, group, "node", rows)
+    return dealt.groupBy("task").applyInPandas(compare, "node long, links long, root long")
+
+
+def same_key_edges(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``keys`` (node, key) whose key several nodes share, and edges from
+    each such node to the smallest of them."""
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("_most")).where("b < _most")
+    rows = keys.join(shared.select("key", "b"), "key")
+    return rows.select("node", "key"), rows.select(F.col("node").alias("a"), "b")

@@ -96,16 +96,17 @@ def hash_windows(words: Words, size: int) -> Words:
     return Words(mix(total[keep]), first)
 
 
+def hash_spans(words: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for the words from each ``begin`` to before its ``end``."""
+    n = len(words.hashes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * _power_table(_BASE, n)[:n], dtype=np.uint64)])
+    return mix((sums[end] - sums[begin]) * _power_table(_INVERSE, n + 1)[begin] + (end - begin).astype(np.uint64))
+
+
 def sequence_hashes(words: Words) -> np.ndarray:
     """One hash for each text's whole word sequence; 0 for a text without words."""
-    out = np.zeros(len(words.first) - 1, np.uint64)
-    some = np.diff(words.first) > 0
-    if some.any():
-        begin = words.first[:-1][some]
-        n = len(words.hashes)
-        sums = np.add.reduceat(words.hashes * _power_table(_BASE, n)[:n], begin)
-        out[some] = mix(sums * _power_table(_INVERSE, n)[begin] + (np.diff(words.first)[some]).astype(np.uint64))
-    return out
+    begin, end = words.first[:-1], words.first[1:]
+    return np.where(end > begin, hash_spans(words, begin, end), np.uint64(0))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
