@@ -12,7 +12,6 @@ occurs again.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -33,8 +32,8 @@ SHARD_WORDS = 1_000_000
 # Segments of one key above which its windows are counted by their hashes instead,
 # so that no index grows with one passage that very many documents share.
 MAX_SEGMENTS = 10_000
-# Rows up to which a side of a join with the texts is broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+# Segments whose words are looked up by broadcast; more are joined by a shuffle.
+MAX_BROADCAST_SEGMENTS = 1_000_000
 
 
 def segments(words: Words, window: int, ngram: int) -> tuple[np.ndarray, ...]:
@@ -145,7 +144,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, ngram: int = NGRAM) ->
     shards = -(-(several.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS) or 1
     wanted = kinds.join(several, "key").select("one.row", F.struct("key", "segment", "one.at", "one.n").alias("wanted"))
     wanted = stage(wanted.groupBy("row").agg(F.collect_list("wanted").alias("wanted")), "wanted")
-    side = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted
+    looked_up = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    side = F.broadcast(wanted) if looked_up <= MAX_BROADCAST_SEGMENTS else wanted
     words = docs.join(side, "row").select("text", "wanted").mapInArrow(_words_of_segments(window), "key long, segment long, n long, words binary")
     words = stage(words.join(several.select("key", "segments"), "key"), "index-words")
 
@@ -191,9 +191,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     spans = repeated_spans(rows.where("text is not null").select("row", "text"), window)
     spans = stage(spans.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("spans")), "spans")
-    side = F.broadcast(spans) if spans.count() <= MAX_BROADCAST_ROWS else spans
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(side, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _cleaner(), f"doc_id {kind}, n_words long, n_removed long, text string"
     )
 
