@@ -2,9 +2,10 @@
 and phrase completion by chaining the likeliest next word.
 
 Per-context quantities (totals, top words) are computed with aggregations,
-which combine partially before the shuffle, never with a window over a whole
-context; a hot word pair therefore never lands in one task. Joins back to a
-context are equi-joins left to adaptive execution, which splits a skewed key.
+which combine partially before the shuffle, and top words by cutting each task's
+rows to k first. :func:`conditional`, which keeps every trigram, joins them with
+their context's total; what follows may reuse that partitioning, so a hot word
+pair can then fill one task.
 """
 
 from __future__ import annotations
@@ -48,9 +49,16 @@ def next_word_model(trigrams: DataFrame) -> DataFrame:
     return rank_within(conditional(trigrams), ["w1", "w2"], rank_order())
 
 
-def top_k(model: DataFrame, k: int) -> DataFrame:
-    """The k likeliest next words of every context, with their rank."""
-    return top_k_within(model, ["w1", "w2"], rank_order(), k)
+def top_k(trigrams: DataFrame, k: int) -> DataFrame:
+    """The k likeliest next words of every context: w1, w2, w3, r, rank, total, cond_prob.
+
+    Within a context, r ranks words as cond_prob does. So each task first cuts
+    its contexts to k rows, and only those are moved and joined with the totals.
+    """
+    counts = trigrams.select("w1", "w2", "w3", "r")
+    best = top_k_within(counts, ["w1", "w2"], [F.desc("r"), F.col("w3")], k)
+    totals = context_totals(counts).where("total <> 0").select("w1", "w2", "total")
+    return best.join(totals, ["w1", "w2"]).withColumn("cond_prob", F.col("r").cast("double") / F.col("total").cast("double"))
 
 
 def best_next_word(model: DataFrame) -> DataFrame:
@@ -77,11 +85,11 @@ def cleaned_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def predict(requests: DataFrame, model: DataFrame, k: int) -> DataFrame:
+def predict(requests: DataFrame, trigrams: DataFrame, k: int) -> DataFrame:
     """request_id, rank, w3, cond_prob for the k likeliest words of each
     request's cleaned word pair; no rows for unknown pairs or null words."""
     asked = cleaned_requests(requests).where(F.col("w1").isNotNull() & F.col("w2").isNotNull())
-    best = top_k(model, k).select("w1", "w2", "rank", "w3", "cond_prob")
+    best = top_k(trigrams, k).select("w1", "w2", "rank", "w3", "cond_prob")
     return asked.select("request_id", "w1", "w2").join(best, ["w1", "w2"], "inner").select(
         "request_id", "rank", "w3", "cond_prob"
     )

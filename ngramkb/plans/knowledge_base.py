@@ -157,7 +157,11 @@ class KnowledgeBaseJob:
 
     # -- locations -------------------------------------------------------
     def _manifest(self) -> dict:
-        return {"input": self.input_path, "source": self.source, "from_year": self.from_year}
+        manifest = {"input": self.input_path, "source": self.source, "from_year": self.from_year}
+        if self.source == "ngram_lines" and self._lines is None:
+            # Counts of an earlier run only hold for the same files.
+            manifest["files"] = fs.listing(self.spark, self.input_path)
+        return manifest
 
     def _claim_output(self) -> None:
         manifest_path = f"{self.output}/{MANIFEST}"
@@ -237,7 +241,7 @@ class KnowledgeBaseJob:
         ``until`` stops after the named stage (for staged runs); the return
         value is then None.
         """
-        if self.strict and self.source != "records" and self.done_path("knowledge_base") is None:
+        if self.strict and self.source != "records":
             bad = records.first_invalid_line(self.lines(spread=False))
             if bad is not None:
                 raise InvalidCorpusRow(

@@ -123,6 +123,11 @@ def conditional_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.conditional(corpus_trigrams(tables.ngram_lines(spark, tables_dir)))
 
 
+def trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus's trigrams with their counts: w1, w2, w3, r."""
+    return corpus_trigrams(tables.ngram_lines(spark, tables_dir))
+
+
 def ranked_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked model of the corpus: w1, w2, w3, r, total, cond_prob, rank."""
     return prediction.next_word_model(corpus_trigrams(tables.ngram_lines(spark, tables_dir)))
@@ -136,7 +141,7 @@ def next_word_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_next_words(spark: SparkSession, tables_dir: str, k: int = PREDICT_K) -> DataFrame:
     """The k likeliest next words for every request in the log, in bulk."""
     requests = tables.context_requests(spark, tables_dir)
-    return prediction.predict(requests, conditional_model(spark, tables_dir), k)
+    return prediction.predict(requests, trigram_model(spark, tables_dir), k)
 
 
 def context_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,8 +193,7 @@ def top_contexts(spark: SparkSession, tables_dir: str, m: int = TOP_CONTEXTS) ->
 def export_serving_table(spark: SparkSession, tables_dir: str, k: int = SERVING_K) -> DataFrame:
     """One row per word pair with its k likeliest next words and their
     probabilities, written as the Parquet table a prediction service loads."""
-    model = conditional_model(spark, tables_dir)
-    best = prediction.top_k(model, k)
+    best = prediction.top_k(trigram_model(spark, tables_dir), k)
     rows = best.groupBy("w1", "w2").agg(
         F.sort_array(F.collect_list(F.struct("rank", "w3", "cond_prob"))).alias("_ranked"),
         F.first("total").alias("total"),
@@ -259,10 +263,10 @@ def sample_contexts_for_review(
     fraction; the choice is independent per context, repeatable, and does
     not depend on how the data is partitioned.
     """
-    model = conditional_model(spark, tables_dir)
+    trigrams = trigram_model(spark, tables_dir)
     h = F.xxhash64(F.col("w1"), F.col("w2"), F.lit(seed))
     unit = F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
-    kept = model.where(unit < F.lit(fraction))
+    kept = trigrams.where(unit < F.lit(fraction))
     best = prediction.top_k(kept, REVIEW_DEPTH)
     return best.select("w1", "w2", F.col("rank").cast("int"), "w3", "cond_prob")
 
@@ -270,13 +274,13 @@ def sample_contexts_for_review(
 def request_accuracy(spark: SparkSession, tables_dir: str, k: int = PREDICT_K) -> DataFrame:
     """How often the top predictions contain the word the user typed next."""
     requests = tables.context_requests(spark, tables_dir)
-    return evaluation.request_accuracy(requests, conditional_model(spark, tables_dir), k)
+    return evaluation.request_accuracy(requests, trigram_model(spark, tables_dir), k)
 
 
 def unseen_request_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word pairs users asked about that the model cannot answer, with volume."""
     asked = _request_pairs(spark, tables_dir)
-    known = conditional_model(spark, tables_dir).select("w1", "w2").distinct()
+    known = prediction.context_totals(trigram_model(spark, tables_dir)).where("total <> 0").select("w1", "w2")
     missing = asked.join(known, ["w1", "w2"], "left_anti")
     return missing.groupBy("w1", "w2").agg(
         F.count(F.lit(1)).alias("requests"),

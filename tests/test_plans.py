@@ -62,9 +62,17 @@ def test_pooled_scoring_plan(spark, corpus_path):
 
 
 def test_top_k_limits_before_the_shuffle(spark, corpus_path):
-    model = prediction.conditional(corpus_trigrams(spark.read.parquet(corpus_path)))
-    plan = plan_of(prediction.top_k(model, 3))
-    assert "WindowGroupLimit" in plan
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(prediction.top_k(corpus_trigrams(spark.read.parquet(corpus_path)), 3))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The tree lists parents first: the final limit, the shuffle, the partial limit.
+    tree = [line.split("(")[0].strip(" +-:*") for line in plan.split("\n\n")[0].splitlines()]
+    limits = [i for i, node in enumerate(tree) if "WindowGroupLimit" in node]
+    assert len(limits) == 2
+    assert any("Exchange" in node for node in tree[limits[0] : limits[1]])
     assert not any(node in plan for node in PYTHON_NODES)
 
 
