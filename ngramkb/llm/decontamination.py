@@ -60,8 +60,7 @@ def template_windows(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _consistent(candidates: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare the placeholders' values of candidates: adds ``slots`` (how many),
-    ``changed`` (how many differ) and ``clashes`` (values that don't map one to one)."""
+    """Compare the placeholders' values of candidates: ``changed`` (how many differ) and ``clashes`` (values that don't map one to one)."""
     values = items.select("item_id", F.posexplode(tokens(F.col("text"))).alias("at", "asked")).where(_slot(F.col("asked")).isNotNull())
     slotted = candidates.join(values.select("item_id").distinct(), "item_id", "left_semi")
     words = docs.join(slotted.select("doc_id", "text_hash").distinct(), ["doc_id"]).where(F.xxhash64("text") == F.col("text_hash"))
@@ -71,8 +70,9 @@ def _consistent(candidates: DataFrame, docs: DataFrame, items: DataFrame) -> Dat
     pairs = found.join(words, ["doc_id", "text_hash"]).select("doc_id", "text_hash", F.inline(F.transform(
         "places", lambda p: F.struct(p["item_id"].alias("item_id"), p["asked"].alias("asked"), F.get("words", p["at"]).alias("given"))
     ))).where("given is not null")
+    bare = lambda word: F.replace(word, F.lit(_NAME_MARK), F.lit(""))
+    pairs = pairs.withColumns({"asked": bare(F.col("asked")), "given": bare(F.col("given"))})
     return pairs.groupBy("doc_id", "text_hash", "item_id").agg(
-        F.count("*").alias("slots"),
         F.sum((F.col("asked") != F.col("given")).cast("int")).alias("changed"),
         (F.count_distinct("asked", "given") - F.least(F.count_distinct("asked"), F.count_distinct("given"))).alias("clashes"),
     )
@@ -106,7 +106,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     )
     candidates = stage(candidates.where(F.col("coverage") >= min_coverage), "candidates")
     checked = candidates.join(_consistent(candidates, docs, items), ["doc_id", "text_hash", "item_id"], "left")
-    return checked.where("clashes is null or clashes * 4 <= slots").select(
+    return checked.where("clashes is null or clashes = 0").select(
         "doc_id", "text_hash", "item_id", "coverage", F.when(F.col("changed") > 0, "reworded").otherwise("copy").alias("kind")
     )
 
