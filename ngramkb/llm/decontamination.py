@@ -60,7 +60,8 @@ def template_windows(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _consistent(candidates: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare the placeholders' values of candidates: ``changed`` (how many differ) and ``clashes`` (values that don't map one to one)."""
+    """Compare the placeholders' values of candidates: ``changed`` (how many differ)
+    and ``clashes`` (how many don't map one to one)."""
     values = items.select("item_id", F.posexplode(tokens(F.col("text"))).alias("at", "asked")).where(_slot(F.col("asked")).isNotNull())
     slotted = candidates.join(values.select("item_id").distinct(), "item_id", "left_semi")
     words = docs.join(slotted.select("doc_id", "text_hash").distinct(), ["doc_id"]).where(F.xxhash64("text") == F.col("text_hash"))
