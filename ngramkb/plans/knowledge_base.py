@@ -30,8 +30,9 @@ from ngramkb.operators.context import split_context
 from ngramkb.plans import sql as ref_sql
 from ngramkb.session import work_path
 from ngramkb.sources import fs, stage_text, tables
+from ngramkb.sources.sequencefile import read_sequencefile
 
-STAGES = ("quarantine", "fold_counts", "classes", "knowledge_base")
+STAGES = ("lines", "quarantine", "fold_counts", "classes", "knowledge_base")
 KB_COLUMNS = ["ngram", "w1", "w2", "w3", "is_trigram", "r", "prob", "rank"]
 # Above this many classes the class table is joined without a broadcast. The
 # number of distinct positive r values is below sqrt(2N), about 1.4 million
@@ -124,11 +125,29 @@ def write_knowledge_base(kb: DataFrame, path: str, single_file: bool = True) ->
     return positioned.drop("_line")
 
 
+def order_scored_text(spark: SparkSession, scored_path: str, output_path: str) -> DataFrame:
+    """Run only the job's last step: order a folder of scored text lines, left by an
+    earlier run, into one knowledge-base file at ``output_path``/text.
+
+    Returns its lines as line_no, ngram, w1, w2, w3, is_trigram, prob. An output that
+    exists is an error.
+    """
+    output = output_path.rstrip("/")
+    if fs.exists(spark, output):
+        raise OutputLocationInUse(f"output location exists: {output}")
+    write_knowledge_base(split_context(stage_text.read_scored(spark, scored_path)), f"{output}/text")
+    lines = ranking.number_rows(stage_text.read_lines(spark, f"{output}/text"), "line_no")
+    return split_context(lines.select("line_no", *stage_text.scored_fields())).select(
+        "line_no", "ngram", "w1", "w2", "w3", "is_trigram", "prob"
+    )
+
+
 class KnowledgeBaseJob:
     """Restartable batch job from an input location to an output location.
 
     ``source`` names how records are made from the input: ``"ngram_lines"``
-    (Parquet corpus lines), ``"lines"`` (any frame of key and line, passed as
+    (Parquet corpus lines), ``"sequencefile"`` (SequenceFiles of keys and lines,
+    written as Parquet once before the other stages), ``"lines"`` (any frame of key and line, passed as
     ``lines``) or ``"records"`` (ready records of key, ngram, occurrences,
     passed as ``records_df``; nothing is quarantined).
     """
@@ -158,7 +177,7 @@ class KnowledgeBaseJob:
     # -- locations -------------------------------------------------------
     def _manifest(self) -> dict:
         manifest = {"input": self.input_path, "source": self.source, "from_year": self.from_year}
-        if self.source == "ngram_lines" and self._lines is None:
+        if self.source in ("ngram_lines", "sequencefile") and self._lines is None:
             # Counts of an earlier run only hold for the same files.
             manifest["files"] = fs.listing(self.spark, self.input_path)
         return manifest
@@ -189,7 +208,11 @@ class KnowledgeBaseJob:
         splits than cores, for the stages that clean and split every line."""
         if self._lines is not None:
             return self._lines
-        raw = self.spark.read.parquet(self.input_path)
+        if self.source == "sequencefile":
+            saved = self.done_path("lines")
+            raw = self.spark.read.parquet(saved) if saved else read_sequencefile(self.spark, self.input_path)
+        else:
+            raw = self.spark.read.parquet(self.input_path)
         return tables.spread(raw, "key") if spread else raw
 
     def records(self) -> DataFrame:
@@ -201,6 +224,9 @@ class KnowledgeBaseJob:
         return parsed.select("key", text.clean("ngram").alias("ngram"), "occurrences")
 
     # -- stages ----------------------------------------------------------
+    def _save_lines(self) -> None:
+        read_sequencefile(self.spark, self.input_path).write.parquet(self._new_path("lines"))
+
     def _quarantine(self) -> None:
         # The validity test is cheap; only the invalid lines are shuffled.
         lines = self.lines(spread=False)
@@ -249,6 +275,7 @@ class KnowledgeBaseJob:
                 )
         self._claim_output()
         steps = {
+            "lines": self._save_lines,
             "quarantine": self._quarantine,
             "fold_counts": self._fold_counts,
             "classes": self._classes,
@@ -257,6 +284,8 @@ class KnowledgeBaseJob:
         for stage in STAGES:
             if stage == "quarantine" and self.source == "records":
                 continue
+            if stage == "lines" and self.source != "sequencefile":
+                continue
             if self.done_path(stage) is None:
                 steps[stage]()
             if stage == until:

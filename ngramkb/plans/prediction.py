@@ -34,7 +34,8 @@ def _clean_sql(col: str) -> str:
     return ref_sql.clean_sql(col)
 
 
-_REQUESTS = f"""
+# Reference SQL: requests once each, with cleaned words.
+REQUESTS_SQL = f"""
 SELECT request_id, any_value(session_id) AS session_id, any_value(sent_at) AS sent_at,
   {_clean_sql('any_value(w1)')} AS w1, {_clean_sql('any_value(w2)')} AS w2,
   {_clean_sql('any_value(next_word)')} AS next_word
@@ -44,7 +45,7 @@ FROM context_requests GROUP BY request_id
 # Reference SQL: the three likeliest next words of every request's word pair.
 PREDICT_NEXT_WORDS_SQL = f"""
 SELECT q.request_id, m.rank, m.w3, m.cond_prob
-FROM ({_REQUESTS}) q JOIN ({_NWP}) m ON q.w1 = m.w1 AND q.w2 = m.w2
+FROM ({REQUESTS_SQL}) q JOIN ({_NWP}) m ON q.w1 = m.w1 AND q.w2 = m.w2
 WHERE m.rank <= {PREDICT_K}
 """
 
@@ -74,7 +75,7 @@ FROM ({_NWP}) GROUP BY w1, w2
 
 # Reference SQL: request accuracy of the top-3 predictions.
 REQUEST_ACCURACY_SQL = f"""
-WITH q AS ({_REQUESTS}),
+WITH q AS ({REQUESTS_SQL}),
 m AS ({_NWP}),
 c AS (SELECT DISTINCT w1, w2 FROM m),
 j AS (
@@ -94,7 +95,7 @@ FROM j
 
 # Reference SQL: word pairs asked for that the model does not know.
 UNSEEN_REQUEST_CONTEXTS_SQL = f"""
-WITH q AS ({_REQUESTS}), c AS (SELECT DISTINCT w1, w2 FROM ({_NWP}))
+WITH q AS ({REQUESTS_SQL}), c AS (SELECT DISTINCT w1, w2 FROM ({_NWP}))
 SELECT q.w1, q.w2, count(*) AS requests, count(DISTINCT session_id) AS sessions, min(sent_at) AS first_sent
 FROM q WHERE q.w1 IS NOT NULL AND q.w2 IS NOT NULL AND NOT EXISTS (SELECT 1 FROM c WHERE c.w1 = q.w1 AND c.w2 = q.w2)
 GROUP BY q.w1, q.w2
