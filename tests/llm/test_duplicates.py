@@ -99,3 +99,15 @@ def test_repeated_lines_keep_the_first(spark):
     assert got[0] == (texts[0], 3, 0) and got[1] == ("***\nshort", 3, 1)
     assert got[2] == (long, 2, 1) and got[3] == ("", 2, 1)
     assert got[4] == (None, 0, 0) and got[5] == ("", 1, 0)
+
+
+def test_documents_delivered_twice_keep_their_lines(spark):
+    rows = [(1, "red apple\ngreen pear"), (1, "red apple\ngreen pear"), (2, "blue plum"), (2, "blue plum"), (2, "grey fig\nred apple")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [*rows[:4], (2, "grey fig")]
+
+
+def test_lines_with_other_numbers_are_not_equal(spark):
+    text = "Section 3\nSection 4\nprice 10\nprice 12\n7 8\n7 9\nsection 3."
+    got = lines.drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert (got.text, got.n_removed) == (text.removesuffix("\nsection 3."), 1)
