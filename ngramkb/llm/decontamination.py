@@ -3,9 +3,10 @@
 Texts are made canonical: words in lower case without punctuation, with numbers,
 units and names replaced by typed placeholders. Windows of the resulting template
 are hashed and joined with those of the benchmark, and a document that holds most
-of an item's template in place is a candidate. Where the item has placeholders,
-its values must map to the document's one to one: a question asked anew changes a
-value wherever it stands, chance likeness doesn't.
+of an item's template in one passage is a candidate, also with words put in or left
+out. Where the windows found have placeholders, the item's values must map to the
+document's one to one: a question asked anew changes a value wherever it stands,
+chance likeness doesn't.
 """
 
 from __future__ import annotations
@@ -61,19 +62,25 @@ def template_windows(df: DataFrame, *keys: str) -> DataFrame:
 
 def _consistent(candidates: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Compare the placeholders' values of candidates: ``changed`` (how many differ)
-    and ``clashes`` (how many don't map one to one)."""
+    and ``clashes`` (how many don't map one to one).
+
+    A placeholder is compared at the offset of a window found that holds it, of the
+    offset with most windows if there are several; others aren't compared.
+    """
     values = items.select("item_id", F.posexplode(tokens(F.col("text"))).alias("at", "asked")).where(_slot(F.col("asked")).isNotNull())
     slotted = candidates.join(values.select("item_id").distinct(), "item_id", "left_semi")
     words = docs.join(slotted.select("doc_id", "text_hash").distinct(), ["doc_id"]).where(F.xxhash64("text") == F.col("text_hash"))
     words = words.select("doc_id", "text_hash", tokens(F.col("text")).alias("words")).dropDuplicates(["doc_id", "text_hash"])
-    places = slotted.join(values, "item_id").withColumn("at", F.col("at") + F.col("offset"))
-    found = places.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("item_id", "at", "asked")).alias("places"))
+    holds = lambda run: F.exists(run["item_at"], lambda start: F.col("at").between(start, start + WINDOW - 1))
+    places = slotted.join(values, "item_id").withColumn("at", F.col("at") - F.get(F.filter("runs", holds), F.lit(0))["back"])
+    places = places.where("at is not null")
+    found = places.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("item_id", "passage", "at", "asked")).alias("places"))
     pairs = found.join(words, ["doc_id", "text_hash"]).select("doc_id", "text_hash", F.inline(F.transform(
-        "places", lambda p: F.struct(p["item_id"].alias("item_id"), p["asked"].alias("asked"), F.get("words", p["at"]).alias("given"))
+        "places", lambda p: F.struct(p["item_id"].alias("item_id"), p["passage"].alias("passage"), p["asked"].alias("asked"), F.get("words", p["at"]).alias("given"))
     ))).where("given is not null")
     bare = lambda word: F.replace(word, F.lit(_NAME_MARK), F.lit(""))
     pairs = pairs.withColumns({"asked": bare(F.col("asked")), "given": bare(F.col("given"))})
-    return pairs.groupBy("doc_id", "text_hash", "item_id").agg(
+    return pairs.groupBy("doc_id", "text_hash", "item_id", "passage").agg(
         F.sum((F.col("asked") != F.col("given")).cast("int")).alias("changed"),
         (F.count_distinct("asked", "given") - F.least(F.count_distinct("asked"), F.count_distinct("given"))).alias("clashes"),
     )
@@ -83,8 +90,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     """The benchmark items that documents hold.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id,
-    text_hash, item_id, coverage (share of the item's windows found in place) and
-    kind: ``copy``, or ``reworded`` if placeholders hold other values.
+    text_hash, item_id, coverage (share of the item's windows found in one passage)
+    and kind: ``copy``, or ``reworded`` if placeholders hold other values.
+
+    Windows belong to one passage if words put in or left out shift them by up to half
+    the item. Passages overlap, so that none is cut, and are narrower than an item, so
+    that two copies with different values aren't mixed up.
 
     Null texts hold nothing. Items under WINDOW words are too short to tell a leak
     from chance and are ignored. Repeated rows give one answer; a null id is an id
@@ -98,18 +109,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").where("text is not null").withColumn("text_hash", F.xxhash64("text"))
     held = template_windows(texts, "doc_id", "text_hash").join(wanted, "window")
-    held = held.groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
-        F.count_distinct("item_at").alias("found")
-    )
-    best = held.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.struct("found", (-F.col("offset")).alias("back"))).alias("best"))
-    candidates = best.join(sizes, "item_id").select(
-        "doc_id", "text_hash", "item_id", (-F.col("best")["back"]).alias("offset"), (F.col("best")["found"] / F.col("windows")).alias("coverage")
-    )
+    shifts = held.groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
+        F.collect_set("item_at").alias("item_at")
+    ).join(sizes, "item_id")
+    passage = F.floor(F.col("offset") / F.ceil(F.col("windows") / 2))
+    run = F.struct(F.size("item_at").alias("found"), (-F.col("offset")).alias("back"), "item_at")
+    passages = shifts.select("doc_id", "text_hash", "item_id", "windows", run.alias("run"), F.explode(F.array(passage - 1, passage)).alias("passage"))
+    candidates = passages.groupBy("doc_id", "text_hash", "item_id", "windows", "passage").agg(
+        F.sort_array(F.collect_list("run"), asc=False).alias("runs")
+    ).withColumn("coverage", F.size(F.array_distinct(F.flatten("runs.item_at"))) / F.col("windows"))
     candidates = stage(candidates.where(F.col("coverage") >= min_coverage), "candidates")
-    checked = candidates.join(_consistent(candidates, docs, items), ["doc_id", "text_hash", "item_id"], "left")
-    return checked.where("clashes is null or clashes = 0").select(
-        "doc_id", "text_hash", "item_id", "coverage", F.when(F.col("changed") > 0, "reworded").otherwise("copy").alias("kind")
-    )
+    checked = candidates.join(_consistent(candidates, docs, items), ["doc_id", "text_hash", "item_id", "passage"], "left")
+    kind = F.when(F.col("changed") > 0, "reworded").otherwise("copy").alias("kind")
+    best = F.max(F.struct("coverage", F.col("kind") == "copy", "kind")).alias("best")
+    right = checked.where("clashes is null or clashes = 0").select("doc_id", "text_hash", "item_id", "coverage", kind)
+    return right.groupBy("doc_id", "text_hash", "item_id").agg(best).select("doc_id", "text_hash", "item_id", "best.coverage", "best.kind")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

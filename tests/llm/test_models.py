@@ -66,3 +66,23 @@ def test_leaks_are_found_also_with_other_numbers(spark):
     got = {(r.doc_id, r.item_id): r.kind for r in decontamination.contaminated(docs, benchmark).collect()}
     assert got == {(1, 1): "copy", (2, 1): "reworded"}
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_partial_and_edited_copies_of_benchmark_items_are_found(spark):
+    letters = lambda rng, n: " ".join("".join(rng.choices("bcdfghklmnprst", k=6)) for _ in range(n))
+    rng = random.Random(4)
+    a, b, c, d = (letters(rng, 14) for _ in range(4))
+    item = f"{a} 5 {b} 7 {c} 5 {d}"  # made up for the test
+    half = item.split()[:40]
+    rows = [
+        (1, " ".join(half) + f" {letters(rng, 5)} 9 {letters(rng, 4)} 9 {letters(rng, 1)} 9 8 {letters(rng, 9)}"),
+        (2, item.replace(b, b[:48] + " inserted" + b[48:])),
+        (3, item.replace("5", "6").replace(b, b[:48] + " inserted" + b[48:])),
+        (4, f"{a} 5 {b} 7 {c} 8 {d}"),  # one value became two
+        (5, f"{item} {item.replace('5', '6')}"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    got = {r.doc_id: (r.kind, round(r.coverage, 2)) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert set(got) == {1, 2, 3, 5}
+    assert got[2][0] == got[5][0] == "copy" and got[3][0] == "reworded" and got[2][1] > 0.8
