@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +62,8 @@ def targets(sources: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
 def pivot(parts: Iterable[float], sizes: Iterable[int], draws: Iterable[float], last: bool) -> list[float]:
     """Round fractions in order, keeping sum(part x size) but for one fraction left.
 
-    With ``last``, that one is rounded too, up with its own probability.
+    With ``last``, that one is rounded too, up with its own probability, by one
+    more draw at the end of ``draws``.
     """
     out: list[float] = []
     sizes, draws = list(sizes), list(draws)
@@ -82,14 +85,19 @@ def pivot(parts: Iterable[float], sizes: Iterable[int], draws: Iterable[float],
             out[k] = 0.0 if out[k] < 1e-12 else 1.0 if out[k] > 1 - 1e-12 else out[k]
         held = next((k for k in (held, i) if 0 < out[k] < 1), -1)
     if last and held >= 0:
-        out[held] = float(draws[held] < out[held])
+        out[held] = float(draws[len(out)] < out[held])
     return out
 
 
-def _settler(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _settler(last: bool, seed: int, level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Rounds a group in the order of ``draw``. The transfers have draws of their own:
+    were they tied to the order, long documents would miss their expected copies."""
+
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["draw", "doc_id"], ignore_index=True)
-        group["part"] = pivot(group["part"], group["size"], group["draw"], last)
+        source, bucket = group.loc[0, ["source", "bucket"]]
+        random = np.random.default_rng([seed % 2**64, level, int(bucket), crc32(str(source).encode())])
+        group["part"] = pivot(group["part"], group["size"], random.random(len(group) + 1), last)
         return group
 
     return settle
@@ -106,16 +114,16 @@ def round_copies(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
     loose = (F.col("part") > 0) & (F.col("part") < 1) & (F.col("size") > 0)
     settled = [rows.where(~loose).withColumn("part", F.lit(0.0))]
     open_rows = rows.where(loose).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed + 1)), F.ceil(F.col("source_rows") / FAN_IN)))
-    left = -(-most // FAN_IN)
+    left, level = -(-most // FAN_IN), 0
     while True:
         last = left <= 1
         groups = open_rows.groupBy("source", "bucket")
-        rounded = stage(groups.applyInPandas(_settler(last), open_rows.schema), "rounded")
+        rounded = stage(groups.applyInPandas(_settler(last, seed, level), open_rows.schema), "rounded")
         settled.append(rounded.where("part in (0, 1)").drop("bucket"))
         if last:
             break
         open_rows = rounded.where("part > 0 and part < 1").withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
-        left = -(-left // FAN_IN)
+        left, level = -(-left // FAN_IN), level + 1
     done = reduce(DataFrame.unionByName, settled)
     return done.withColumn("copies", (F.col("whole") + F.col("part")).cast("long")).drop("whole", "part", "draw")
 

@@ -51,3 +51,12 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     for r in got.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"), F.max("copies").alias("most")).collect():
         assert abs(r.taken - r.target) <= 13 and r.most <= mixing.MAX_COPIES
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_long_documents_keep_their_expected_copies(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 8)  # 21 documents are rounded in two levels
+    row = "id as doc_id", "cast(id div 21 as string) as source", "if(id % 21 = 0, 1000L, 1L) as size", "21L as source_rows"
+    for seed, copies in enumerate((0.9, 1.3)):
+        rows = spark.range(21 * 1000).selectExpr(*row, f"{copies}D as copies")
+        got = mixing.round_copies(rows, 21, seed).groupBy("size").agg(F.avg("copies").alias("copies")).collect()
+        assert all(abs(r.copies - copies) < 0.05 for r in got)
