@@ -111,3 +111,18 @@ def test_lines_with_other_numbers_are_not_equal(spark):
     text = "Section 3\nSection 4\nprice 10\nprice 12\n7 8\n7 9\nsection 3."
     got = lines.drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
     assert (got.text, got.n_removed) == (text.removesuffix("\nsection 3."), 1)
+
+
+def test_crowded_lines_are_linked_as_by_all_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    own, texts = [word() for _ in range(200)], []
+    for i in range(60):  # each line differs from the one before in one word
+        own[i * 3] = word()
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = []
+    for most in (1000, 1):
+        monkeypatch.setattr(lines, "ALL_PAIRS", most)
+        found.append({r.doc_id for r in lines.repeated_lines(docs).collect()})
+    assert found[0] == found[1] and len(found[0]) > 30
