@@ -175,7 +175,7 @@ def test_sample_is_repeatable_and_complete(spark, small, con):
 def test_complete_phrases_brute_force(spark, small, con):
     m = _model(con)
     best = {(r.w1, r.w2): r.w3 for r in m[m["rank"] == 1].itertuples()}
-    req = con.execute(prediction._REQUESTS).fetchdf()
+    req = con.execute(prediction.REQUESTS_SQL).fetchdf()
     req = req[req.w1.notna() & req.w2.notna()]
     want = {}
     for r in req.itertuples():
@@ -241,7 +241,7 @@ def test_interpolation_weights_are_optimal(spark, small):
 def test_feedback_weight_brute_force(spark, small, con):
     got = {r["mix_weight"]: (r["accuracy_at_1"], r["chosen"]) for r in feedback.tune_feedback_weight(spark, small).collect()}
     m = _model(con)
-    req = con.execute(prediction._REQUESTS).fetchdf()
+    req = con.execute(prediction.REQUESTS_SQL).fetchdf()
     req = req[req.w1.notna() & req.w2.notna() & req.next_word.notna()]
     cut = pd.Timestamp("2026-12-22", tz="UTC")
     sent = pd.to_datetime(req.sent_at, utc=True)
