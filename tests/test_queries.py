@@ -22,6 +22,7 @@ from ngramkb.plans import (
     knowledge_base,
     prediction,
     reports,
+    smoothing,
     stages,
 )
 
@@ -55,6 +56,9 @@ PAIRS = [
     (evaluation.evaluate_by_frequency_band, evaluation.EVALUATE_BY_FREQUENCY_BAND_SQL),
     (deleted.deleted_class_table, deleted.DELETED_CLASS_TABLE_SQL),
     (deleted.deleted_estimation, deleted.DELETED_ESTIMATION_SQL),
+    (smoothing.export_smoothed_model, smoothing.SMOOTHED_MODEL_SQL),
+    (smoothing.pruned_model, smoothing.PRUNED_MODEL_SQL),
+    (smoothing.good_turing_estimate, smoothing.GOOD_TURING_SQL),
     (reports.corpus_quality_report, reports.CORPUS_QUALITY_REPORT_SQL),
     (reports.duplicate_line_report, reports.DUPLICATE_LINE_REPORT_SQL),
     (reports.merged_spellings, reports.MERGED_SPELLINGS_SQL),
