@@ -59,6 +59,7 @@ PAIRS = [
     (smoothing.export_smoothed_model, smoothing.SMOOTHED_MODEL_SQL),
     (smoothing.pruned_model, smoothing.PRUNED_MODEL_SQL),
     (smoothing.good_turing_estimate, smoothing.GOOD_TURING_SQL),
+    (incremental.withdraw_corpus_file, incremental.WITHOUT_DAMAGED_FILE_SQL),
     (reports.corpus_quality_report, reports.CORPUS_QUALITY_REPORT_SQL),
     (reports.duplicate_line_report, reports.DUPLICATE_LINE_REPORT_SQL),
     (reports.merged_spellings, reports.MERGED_SPELLINGS_SQL),
