@@ -22,9 +22,9 @@ def split_context(df: DataFrame, ngram_col: str = "ngram") -> DataFrame:
     )
 
 
-def sum_by_trigram(df: DataFrame, values: dict[str, Column], ngram_col: str = "ngram") -> DataFrame:
-    """Sum ``values`` per trigram (w1, w2, w3) over the rows that are proper
-    trigrams; other rows are left out.
+def sum_by_trigram(df: DataFrame, values: dict[str, Column], ngram_col: str = "ngram", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum ``values`` per trigram (w1, w2, w3), and per value of ``keys`` if given,
+    over the rows that are proper trigrams; other rows are left out.
 
     The trigram test is applied after the aggregation, as a flag aggregated
     with the sums. A plain filter before it would be pushed down by the
@@ -35,7 +35,7 @@ def sum_by_trigram(df: DataFrame, values: dict[str, Column], ngram_col: str = "n
     split = split_context(df, ngram_col)
     tri = F.col("is_trigram")
     sums = [F.sum(F.when(tri, expr)).alias(name) for name, expr in values.items()]
-    grouped = split.groupBy("w1", "w2", "w3").agg(*sums, F.max(tri).alias("_tri"))
+    grouped = split.groupBy(*keys, "w1", "w2", "w3").agg(*sums, F.max(tri).alias("_tri"))
     return grouped.where(F.col("_tri")).drop("_tri")
 
 

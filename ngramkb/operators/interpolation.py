@@ -39,9 +39,9 @@ def unigram_probabilities(trigrams: DataFrame) -> DataFrame:
     return words.where(total != 0).select("c", (F.col("r").cast("double") / total.cast("double")).alias("p1"))
 
 
-def component_table(tests: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """Test rows (w1, w2, w3, weight) with p1, p2, p3 (0 where undefined),
-    summed per distinct (p1, p2, p3); rows with p1 = 0 are left out."""
+def components(tests: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Test rows (w1, w2, w3, weight) with p1, p2, p3 (0 where undefined); rows with
+    p1 = 0 are left out."""
     p3 = conditional(trigrams).select("w1", "w2", "w3", F.col("cond_prob").alias("p3"))
     p2 = bigram_probabilities(trigrams).select(F.col("b").alias("w2"), F.col("c").alias("w3"), "p2")
     p1 = unigram_probabilities(trigrams).select(F.col("c").alias("w3"), "p1")
@@ -49,14 +49,14 @@ def component_table(tests: DataFrame, trigrams: DataFrame) -> DataFrame:
         tests.join(p3, ["w1", "w2", "w3"], "left")
         .join(p2, ["w2", "w3"], "left")
         .join(p1, ["w3"], "left")
-        .select(
-            F.coalesce("p1", F.lit(0.0)).alias("p1"),
-            F.coalesce("p2", F.lit(0.0)).alias("p2"),
-            F.coalesce("p3", F.lit(0.0)).alias("p3"),
-            "weight",
-        )
+        .fillna(0.0, ["p1", "p2", "p3"])
     )
-    return joined.where(F.col("p1") > 0).groupBy("p1", "p2", "p3").agg(F.sum("weight").alias("weight"))
+    return joined.where(F.col("p1") > 0)
+
+
+def component_table(components: DataFrame) -> DataFrame:
+    """The weight of each distinct (p1, p2, p3)."""
+    return components.groupBy("p1", "p2", "p3").agg(F.sum("weight").alias("weight"))
 
 
 def _grid(step: float, center: tuple[float, float] | None, half: int | None):

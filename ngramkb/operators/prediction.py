@@ -30,6 +30,12 @@ def context_totals(trigrams: DataFrame, value: str = "r") -> DataFrame:
     )
 
 
+def of_contexts(trigrams: DataFrame, asked: DataFrame) -> DataFrame:
+    """The trigrams of the word pairs (w1, w2) that ``asked`` holds, so that what
+    follows ranks no others."""
+    return trigrams.join(asked.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
+
+
 def conditional(trigrams: DataFrame, value: str = "r") -> DataFrame:
     """Add cond_prob = value / context total and the context's total.
 
@@ -89,7 +95,7 @@ def predict(requests: DataFrame, trigrams: DataFrame, k: int) -> DataFrame:
     """request_id, rank, w3, cond_prob for the k likeliest words of each
     request's cleaned word pair; no rows for unknown pairs or null words."""
     asked = cleaned_requests(requests).where(F.col("w1").isNotNull() & F.col("w2").isNotNull())
-    best = top_k(trigrams, k).select("w1", "w2", "rank", "w3", "cond_prob")
+    best = top_k(of_contexts(trigrams, asked), k).select("w1", "w2", "rank", "w3", "cond_prob")
     return asked.select("request_id", "w1", "w2").join(best, ["w1", "w2"], "inner").select(
         "request_id", "rank", "w3", "cond_prob"
     )

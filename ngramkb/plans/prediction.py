@@ -10,7 +10,7 @@ from ngramkb.operators import evaluation, prediction, records
 from ngramkb.operators.context import sum_by_trigram
 from ngramkb.operators.ranking import top_k_within
 from ngramkb.plans import sql as ref_sql
-from ngramkb.session import work_path
+from ngramkb.session import stage
 from ngramkb.sources import tables
 
 _CLEANED = ref_sql.cleaned_records_sql("ngram_lines")
@@ -191,24 +191,20 @@ def top_contexts(spark: SparkSession, tables_dir: str, m: int = TOP_CONTEXTS) ->
     )
 
 
-def export_serving_table(spark: SparkSession, tables_dir: str, k: int = SERVING_K) -> DataFrame:
-    """One row per word pair with its k likeliest next words and their
-    probabilities, written as the Parquet table a prediction service loads."""
-    best = prediction.top_k(trigram_model(spark, tables_dir), k)
+def serving_rows(trigrams: DataFrame, k: int = SERVING_K) -> DataFrame:
+    """One row per word pair with its k likeliest next words and their probabilities."""
+    best = prediction.top_k(trigrams, k)
     rows = best.groupBy("w1", "w2").agg(
         F.sort_array(F.collect_list(F.struct("rank", "w3", "cond_prob"))).alias("_ranked"),
         F.first("total").alias("total"),
     )
-    table = rows.select(
-        "w1",
-        "w2",
-        F.transform("_ranked", lambda x: x["w3"]).alias("words"),
-        F.transform("_ranked", lambda x: x["cond_prob"]).alias("probs"),
-        "total",
-    )
-    path = work_path(spark, "serving-table")
-    table.write.parquet(path)
-    return spark.read.parquet(path)
+    return rows.select("w1", "w2", F.col("_ranked.w3").alias("words"), F.col("_ranked.cond_prob").alias("probs"), "total")
+
+
+def export_serving_table(spark: SparkSession, tables_dir: str, k: int = SERVING_K) -> DataFrame:
+    """One row per word pair with its k likeliest next words and their
+    probabilities, written as the Parquet table a prediction service loads."""
+    return stage(serving_rows(trigram_model(spark, tables_dir), k), "serving-table")
 
 
 def _request_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

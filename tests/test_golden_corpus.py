@@ -136,7 +136,6 @@ def test_deleted_estimation(golden):
 
 
 def test_evaluation_on_golden_model(spark, golden):
-    model = prediction.next_word_model(corpus_trigrams(golden))
     test_rows = [
         (100, "black coffee strong", 2000, 2),
         (101, "black coffee hot", 2000, 1),
@@ -145,7 +144,7 @@ def test_evaluation_on_golden_model(spark, golden):
         (104, "green tea hot", 2000, 1),
     ]
     tests = evaluation.test_trigrams(make_lines(spark, test_rows))
-    row = evaluation.quality(evaluation.score_tests(tests, model), k=2).first()
+    row = evaluation.quality(evaluation.score_tests(tests, corpus_trigrams(golden)), k=2).first()
     assert row["n_test"] == 6
     assert row["context_coverage"] == pytest.approx(5 / 6)
     assert row["trigram_coverage"] == pytest.approx(2 / 3)

@@ -21,6 +21,7 @@ from ngramkb.plans import (
     interpolation,
     knowledge_base,
     prediction,
+    releases,
     reports,
     smoothing,
     stages,
@@ -228,7 +229,7 @@ def test_interpolation_weights_are_optimal(spark, small):
     from ngramkb.plans.prediction import corpus_trigrams
     from ngramkb.sources import tables
 
-    comp = ip.component_table(
+    comp = ip.components(
         ev.test_trigrams(tables.heldout_lines(spark, small)), corpus_trigrams(tables.ngram_lines(spark, small))
     ).toPandas()
     w = comp.weight.to_numpy(float)
@@ -286,3 +287,48 @@ def test_knowledge_base_file_lines(spark, small, con):
     want = [f"{g} \t{fixed20(p)}" for g, p in zip(kb.ngram, kb.prob)]
     got = [r["text"] for r in stages.write_knowledge_base_file(spark, small).orderBy("line_no").collect()]
     assert got == want
+
+
+def test_interpolated_perplexity_brute_force(spark, small, con):
+    got = interpolation.interpolated_perplexity(spark, small).first()
+    fit = interpolation.fit_interpolation_weights(spark, small).first()
+    covered = con.execute(evaluation.EVALUATE_PREDICTIONS_SQL).fetchdf().covered_perplexity[0]
+    assert got["interpolated"] == pytest.approx(math.exp(-fit["loglik"])) and got["n_used"] == fit["n_used"]
+    assert got["unsmoothed_known"] == pytest.approx(covered)
+    scored = con.execute(deleted.DELETED_ESTIMATION_SQL).fetchdf()
+    seen = {(r.w1, r.w2, r.w3): r.prob for r in scored.itertuples()}
+    unseen = 2 * con.execute(f"SELECT p_del FROM ({deleted.DELETED_CLASS_TABLE_SQL}) WHERE k = 0").fetchone()[0]
+    words, ends = {w for t in seen for w in t}, set(scored.w3)
+    logs, known = [], []
+    for a, b, c, weight in evaluation._heldout_tests(spark, small).collect():
+        if c in ends:
+            p = seen.get((a, b, c), unseen) / sum(seen.get((a, b, w), unseen) for w in words)
+            logs.append((weight, weight * math.log(p)))
+            known += [logs[-1]] if (a, b, c) in seen else []
+    for rows, name in ((logs, "deleted"), (known, "deleted_known")):
+        assert got[name] == pytest.approx(math.exp(-sum(x for _, x in rows) / sum(w for w, _ in rows)))
+    assert got["n_known"] == sum(w for w, _ in known)
+
+
+def test_weekly_releases_brute_force(spark, small, con):
+    got = [tuple(r) for r in releases.release_better_models(spark, small).orderBy("week_start").collect()]
+    week = "date_trunc('week', timezone('UTC', loaded_at))"
+    last, expected = None, []
+    for (start,) in con.execute(f"SELECT DISTINCT {week} FROM ngram_lines ORDER BY 1").fetchall():
+        landed = f"(SELECT * FROM ngram_lines WHERE {week} <= TIMESTAMP '{start}')"
+        n = con.execute(stages.CORPUS_TOTAL_SQL.replace("FROM ngram_lines", f"FROM {landed}")).fetchdf().n[0]
+        score = con.execute(evaluation.EVALUATE_PREDICTIONS_SQL.replace("FROM ngram_lines", f"FROM {landed}")).fetchdf().accuracy_at_k[0]
+        released = last is None or score >= last
+        last = score if released else last
+        expected.append((start, n, pytest.approx(score), released))
+    assert len(got) > 2 and got == expected
+
+
+def test_a_worse_version_leaves_the_released_one(spark, out_dir):
+    served = releases.ServingReleases(spark, out_dir)
+    table = lambda word: spark.createDataFrame([(word,)], "w1 string")
+    assert served.current() is None
+    offers = [("a", 0.5, True), ("b", 0.4, False), ("c", None, False), ("d", 0.5, True)]
+    for word, score, released in offers:
+        assert served.offer(table(word), word, score) == released
+        assert served.current().first()[0] == ("a" if word != "d" else "d")
