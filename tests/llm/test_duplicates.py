@@ -113,16 +113,54 @@ def test_lines_with_other_numbers_are_not_equal(spark):
     assert (got.text, got.n_removed) == (text.removesuffix("\nsection 3."), 1)
 
 
-def test_crowded_lines_are_linked_as_by_all_pairs(spark, monkeypatch):
+def edit_distance(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_crowded_lines_are_linked_as_by_all_pairs(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefghij", k=7))
     own, texts = [word() for _ in range(200)], []
-    for i in range(60):  # each line differs from the one before in one word
+    for i in range(60):  # each line differs from the one before in one word, so all are linked
         own[i * 3] = word()
         texts.append(" ".join(own))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    found = []
-    for most in (1000, 1):
-        monkeypatch.setattr(lines, "ALL_PAIRS", most)
-        found.append({r.doc_id for r in lines.repeated_lines(docs).collect()})
-    assert found[0] == found[1] and len(found[0]) > 30
+    assert {r.doc_id for r in lines.repeated_lines(docs).collect()} == set(range(1, 60))
+
+
+def test_near_lines_are_found_as_by_all_pairs(spark):
+    rng = random.Random(8)
+    common = ["the", "of", "and", "to", "in", "a", "is", "for"]
+    word = lambda: rng.choice(common) if rng.random() < 0.3 else "".join(rng.choices("abcdefghij", k=5))
+    rows, near = [], {10: {}, 20: {}, 50: {}}
+    for i in range(0, 1800, 2):
+        n = (10, 20, 50)[i // 2 % 3]
+        one = [word() for _ in range(n)]
+        two = list(one)
+        for _ in range(rng.randint(1, n // 4)):
+            at, kind = rng.randrange(len(two)), rng.random()
+            two[at : at + (kind < 0.8)] = [word()] if kind > 0.2 else []
+        rows += [(i, " ".join(one)), (i + 1, " ".join(two))]
+        near[n][i + 1] = one != two and edit_distance(one, two) <= 0.2 * max(len(one), len(two))
+    got = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for own in near.values():
+        alike = {i for i, is_near in own.items() if is_near}
+        assert len(alike) > 150 and len(alike & got) >= 0.9 * len(alike)
+    changed = {i for own in near.values() for i, is_near in own.items() if not is_near and rows[i][1] != rows[i - 1][1]}
+    assert len(changed) > 30 and not got & changed
+    assert not any(i % 2 == 0 for i in got)
+
+
+def test_very_long_lines_and_empty_tables(spark):
+    rng = random.Random(9)
+    own = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(60_000)]
+    other = [w if i % 1000 else "x" for i, w in enumerate(own)]
+    unlike = own[:30_000] + own[:30_000][::-1]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((own, other, unlike))], "doc_id int, text string")
+    assert {r.doc_id for r in lines.repeated_lines(docs).collect()} == {1}
+    assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
