@@ -4,9 +4,9 @@ Texts are made canonical: words in lower case without punctuation, with numbers,
 units and names replaced by typed placeholders. Windows of the resulting template
 are hashed and joined with those of the benchmark, and a document that holds most
 of an item's template in one passage is a candidate, also with words put in or left
-out. Where the windows found have placeholders, the item's values must map to the
-document's one to one: a question asked anew changes a value wherever it stands,
-chance likeness doesn't.
+out. Where the windows found have placeholders, each of the item's values must have one
+value in the document: a question asked anew changes a value wherever it stands,
+chance likeness doesn't. Two values may become equal.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def template_windows(df: DataFrame, *keys: str) -> DataFrame:
 
 def _consistent(candidates: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Compare the placeholders' values of candidates: ``changed`` (how many differ)
-    and ``clashes`` (how many don't map one to one).
+    and ``clashes`` (how many have more than one value in the document).
 
     A placeholder is compared at the offset of a window found that holds it, of the
     offset with most windows if there are several; others aren't compared.
@@ -82,7 +82,7 @@ def _consistent(candidates: DataFrame, docs: DataFrame, items: DataFrame) -> Dat
     pairs = pairs.withColumns({"asked": bare(F.col("asked")), "given": bare(F.col("given"))})
     return pairs.groupBy("doc_id", "text_hash", "item_id", "passage").agg(
         F.sum((F.col("asked") != F.col("given")).cast("int")).alias("changed"),
-        (F.count_distinct("asked", "given") - F.least(F.count_distinct("asked"), F.count_distinct("given"))).alias("clashes"),
+        (F.count_distinct("asked", "given") - F.count_distinct("asked")).alias("clashes"),
     )
 
 
@@ -99,15 +99,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
 
     Null texts hold nothing. Items under WINDOW words are too short to tell a leak
     from chance and are ignored. Repeated rows give one answer; a null id is an id
-    like others, but its placeholders aren't compared.
+    like others, but its placeholders aren't compared. Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     items = benchmark.where("item_id is not null and text is not null").dropDuplicates(["item_id"])
     asked = stage(template_windows(items, "item_id"), "benchmark")
     sizes = asked.groupBy("item_id").agg(F.count("*").alias("windows"))
     wanted = asked.select("item_id", F.col("at").alias("item_at"), "window")
     if asked.count() <= MAX_BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    texts = docs.select("doc_id", "text").where("text is not null").withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.where("text is not null").withColumn("text_hash", F.xxhash64("text"))
     held = template_windows(texts, "doc_id", "text_hash").join(wanted, "window")
     shifts = held.groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
         F.collect_set("item_at").alias("item_at")

@@ -19,6 +19,18 @@ from ngramkb.sources.tables import documents
 _LOCAL = "A-Za-z0-9._%+-"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+# Countries by how many characters their account numbers (ISO 13616) have.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# Groups may be parted by a space; the length says where a number ends if words follow.
+_IBAN = "|".join(
+    rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}+" for size, names in IBAN_COUNTRIES.items()
+)
+
 
 class Kind(NamedTuple):
     """hint: a text without a match of it has no span. near: words that speak for it."""
@@ -37,7 +49,7 @@ KINDS = (
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, r"\bip\b|address|server|host|login"),
     Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", 0.8, "card|visa|master|payment|credit"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", 0.9, "iban|account|bank|transfer"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", 0.9, "iban|account|bank|transfer"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
@@ -115,21 +127,25 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
 
     Places count code points from 0, ``end`` exclusive, ordered by start and
     kind. Spans of one kind don't overlap; those of different kinds may. A null
-    or empty text has none.
+    or empty text has none. A column ``personal_data`` of ``df`` is replaced, others
+    stay.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<string>")
+    own = "_"
+    while any(name.startswith(own) for name in df.columns):
+        own += "_"
     seen = df.withColumns({
-        f"_{k.name}": F.when(whole.rlike(k.hint), F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0))).otherwise(none)
+        f"{own}{k.name}": F.when(whole.rlike(k.hint), F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0))).otherwise(none)
         for k in KINDS
     })
     empty = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint,match:string,score:double>>")
     spans = [
-        F.when(F.size(f"_{k.name}") > 0, _spans(k, i, whole, F.col(f"_{k.name}"))).otherwise(empty)
+        F.when(F.size(f"{own}{k.name}") > 0, _spans(k, i, whole, F.col(f"{own}{k.name}"))).otherwise(empty)
         for i, k in enumerate(KINDS)
     ]
     listed = F.array_sort(F.concat(*spans))
-    return seen.withColumn("personal_data", listed).drop(*(f"_{k.name}" for k in KINDS))
+    return seen.withColumn("personal_data", listed).drop(*(f"{own}{k.name}" for k in KINDS))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,10 @@ def test_partial_and_edited_copies_of_benchmark_items_are_found(spark):
     got = {r.doc_id: (r.kind, round(r.coverage, 2)) for r in decontamination.contaminated(docs, benchmark).collect()}
     assert set(got) == {1, 2, 3, 5}
     assert got[2][0] == got[5][0] == "copy" and got[3][0] == "reworded" and got[2][1] > 0.8
+
+
+def test_two_values_may_become_equal_in_a_leak(spark):
+    item = "a farmer has 5 red apples and 7 green pears in a basket and sells them all on the market"
+    docs = spark.createDataFrame([(1, item.replace("5", "6").replace("7", "6"), 0)], "doc_id int, text string, text_hash int")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).first()
+    assert (found.doc_id, found.kind) == (1, "reworded")

@@ -43,3 +43,11 @@ def test_spans_match_a_plain_search(spark):
         assert all(s.match == text[s.start : s.end] for s in got[i])
     assert [s.start for s in got[6] if s.kind == "iban"] == [0]
     assert got[4][0].score > 0.8
+
+
+def test_account_numbers_end_by_country_and_own_columns_stay(spark):
+    text = "BE68 5390 0754 7034 BANK, BE68539007547034X, NO93 8601 1117 947 AND MT84 MALT 0110 0001 2345 MTLC AST0 01S"
+    found = find_personal_data(spark.createDataFrame([(text, 5)], "text string, _email int")).first()
+    assert found._email == 5
+    assert [s.match for s in found.personal_data if s.kind == "iban"] == ["BE68 5390 0754 7034", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    assert find_personal_data(spark.createDataFrame([], "text string")).count() == 0
