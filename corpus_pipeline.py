@@ -8,7 +8,7 @@ at most one stage's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ngramkb.llm.decontamination import contaminated
@@ -27,10 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-    Documents without an id stay."""
-    copies = near_duplicates(docs).where("not kept")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates, and
+    one row of a document delivered twice. Documents without an id stay."""
+    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id"))
+    kept = docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
+    same = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(*docs.columns)))
+    return kept.withColumn("_same", same).where("_same = 1 or doc_id is null").drop("_same")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,14 +43,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def take_target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources give their target shares of
-    words: a document that is taken twice stands there twice."""
+    words: a document that is taken twice stands there twice. Null sources are one
+    source, null texts have no words, and an empty table stays empty."""
     copies = mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
     taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's shard and its place in the shard."""
+    """Add each document's shard and its place in the shard. Columns of the documents
+    that have these names are kept as ``document_shard`` and ``document_slot``."""
+    docs = docs.withColumnsRenamed({"shard": "document_shard", "slot": "document_slot"})
     return number_slots(docs.withColumn("shard", rendezvous_shard(F.col("doc_id"), [1] * SHARDS)), "shard", "doc_id")
 
 
