@@ -85,16 +85,12 @@ def compare_estimators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled and held-out probability and rank of every trigram side by side."""
     lines = tables.ngram_lines(spark, tables_dir)
     n = counting.records_total(records.parse_ngram_records(lines)).select("n").scalar()
-    pooled = ranked_model(spark, tables_dir).select(
+    ranks = ranked_model(spark, tables_dir).select("w1", "w2", "w3", F.col("rank").alias("rank_pooled"))
+    held = _model(spark, tables_dir).ranked()
+    # A word pair whose counts add up to 0 has no pooled ranks, but its trigrams stay.
+    return held.join(ranks, ["w1", "w2", "w3"], "left").select(
         "w1", "w2", "w3",
-        (F.col("r").cast("double") / (2.0 * n.cast("double"))).alias("prob_pooled"),
-        F.col("rank").alias("rank_pooled"),
-    )
-    held = _model(spark, tables_dir).ranked().select(
-        "w1", "w2", "w3", F.col("prob").alias("prob_deleted"), F.col("rank").alias("rank_deleted")
-    )
-    both = pooled.join(held, ["w1", "w2", "w3"], "inner")
-    return both.select(
-        "w1", "w2", "w3", "prob_pooled", "prob_deleted", "rank_pooled", "rank_deleted",
-        (F.col("rank_deleted") - F.col("rank_pooled")).cast("int").alias("rank_change"),
+        ((F.col("c0") + F.col("c1")).cast("double") / (2.0 * n.cast("double"))).alias("prob_pooled"),
+        F.col("prob").alias("prob_deleted"), "rank_pooled", F.col("rank").alias("rank_deleted"),
+        (F.col("rank") - F.col("rank_pooled")).cast("int").alias("rank_change"),
     )

@@ -332,3 +332,15 @@ def test_a_worse_version_leaves_the_released_one(spark, out_dir):
     for word, score, released in offers:
         assert served.offer(table(word), word, score) == released
         assert served.current().first()[0] == ("a" if word != "d" else "d")
+
+
+def test_compare_estimators_brute_force(spark, small, con):
+    n = con.execute(stages.CORPUS_TOTAL_SQL).fetchdf().n[0]
+    pooled = {(r.w1, r.w2, r.w3): r for r in con.execute(prediction.NEXT_WORD_PROBABILITIES_SQL).fetchdf().itertuples()}
+    held = con.execute(deleted.DELETED_ESTIMATION_SQL).fetchdf()
+    got = {(r.w1, r.w2, r.w3): r for r in deleted.compare_estimators(spark, small).collect()}
+    assert len(got) == len(held)
+    for r in held.itertuples():
+        own, other = got[r.w1, r.w2, r.w3], pooled[r.w1, r.w2, r.w3]
+        assert own.prob_pooled == pytest.approx(other.r / (2 * n)) and own.prob_deleted == pytest.approx(r.prob)
+        assert own.rank_pooled == other.rank and own.rank_change == own.rank_deleted - other.rank
