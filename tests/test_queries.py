@@ -344,3 +344,25 @@ def test_compare_estimators_brute_force(spark, small, con):
         own, other = got[r.w1, r.w2, r.w3], pooled[r.w1, r.w2, r.w3]
         assert own.prob_pooled == pytest.approx(other.r / (2 * n)) and own.prob_deleted == pytest.approx(r.prob)
         assert own.rank_pooled == other.rank and own.rank_change == own.rank_deleted - other.rank
+
+
+def test_accuracy_intervals_hold_a_plain_bootstrap(spark, small, con):
+    got = {r.measure: r for r in evaluation.accuracy_intervals(spark, small).collect()}
+    values = con.execute(evaluation.EVALUATE_PREDICTIONS_SQL).fetchdf().iloc[0]
+    tests = con.execute(f"SELECT * FROM ({evaluation._SCORED})").fetchdf()
+    w, rank = tests.weight.to_numpy(float), tests["rank"].to_numpy(float, na_value=np.nan)
+    parts = {
+        "context_coverage": (w * tests.has_context, w), "trigram_coverage": (w * ~np.isnan(rank), w), "accuracy_at_1": (w * (rank == 1), w),
+        "accuracy_at_k": (w * (rank <= 3), w), "mrr": (np.nan_to_num(w / rank), w),
+        "covered_perplexity": (np.nan_to_num(w * np.log(tests.cond_prob.to_numpy(float, na_value=np.nan))), w * ~np.isnan(rank)),
+    }
+    assert set(got) == set(parts)
+    rng = np.random.default_rng(4)
+    times = rng.multinomial(len(w), np.full(len(w), 1 / len(w)), 20_000)
+    for name, (over, under) in parts.items():
+        drawn = (times @ np.asarray(over, float)) / (times @ np.asarray(under, float))
+        drawn = np.exp(-drawn) if name == "covered_perplexity" else drawn
+        r = got[name]
+        assert r.value == pytest.approx(values[name])
+        assert (drawn < r.low).mean() <= 0.05 and (drawn <= r.low).mean() >= 0.01, name
+        assert (drawn > r.high).mean() <= 0.05 and (drawn >= r.high).mean() >= 0.01, name
