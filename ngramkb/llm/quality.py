@@ -1,7 +1,7 @@
 """Keep the documents that resemble a target set, by importance resampling.
 
-Two generative models over hashed n-grams are estimated: one from documents
-labelled good and not toxic, one from all documents. An n-gram weighs the log of
+Two generative models over hashed words and word pairs are estimated: one from
+documents labelled good and not toxic, one from all documents. An n-gram weighs the log of
 the ratio of its rates in the two, and a document the sum over its n-grams: the
 log of how much likelier the target is to bring it forth than the raw text. The
 documents are then sampled without replacement, with chances by weight, by
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramkb.llm.hashing import hash_words, slices, text_bytes
+from ngramkb.llm.hashing import hash_windows, hash_words, slices, text_bytes
 from ngramkb.session import stage
 from ngramkb.sources.tables import documents, read_table
 
@@ -33,12 +33,14 @@ LABELLED_ROWS = 100_000
 # Chances go by weight ** SHARPNESS; higher keeps more strictly to the order.
 SHARPNESS = 4.0
 MIN_LOG_RATIO = 2.0
-MIN_DEVIATIONS = 3.0
+MIN_DEVIATIONS = 4.0
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
-# Buckets of the make-up steps; words are kept out of the first 32.
+# Buckets of the make-up steps; words are kept out of the first 32. Pairs have the
+# upper half of all buckets, so that their large number can't blur the words.
 _REPEATS, _SYMBOLS = 0, 16
+_PAIRS = 1 << (BUCKET_BITS - 1)
 
 
 def document_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +48,10 @@ def document_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, (data, at) = hash_words(texts), text_bytes(texts)
     counts = np.diff(words.first)
     row = np.repeat(np.arange(len(counts)), counts)
-    bucket = np.maximum(words.hashes >> np.uint64(64 - BUCKET_BITS), np.uint64(32)).astype(np.int64)
+    bucket = np.maximum((words.hashes >> np.uint64(65 - BUCKET_BITS)).astype(np.int64), 32)
+    pairs = hash_windows(words, 2)
+    pair_row = np.repeat(np.arange(len(counts)), np.diff(pairs.first))
+    pair_bucket = (pairs.hashes >> np.uint64(65 - BUCKET_BITS)).astype(np.int64) + _PAIRS
     repeated = np.zeros(len(row), bool)
     repeated[1:] = (words.hashes[1:] == words.hashes[:-1]) & (row[1:] == row[:-1])
     symbols = np.concatenate([[0], np.cumsum(_SYMBOL[data])])[at]
@@ -55,8 +60,9 @@ def document_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _REPEATS + np.bincount(row[repeated], minlength=len(counts))[some] * 10 // counts[some],
         _SYMBOLS + np.minimum(np.diff(symbols)[some] * 20 // np.diff(at)[some], 10),
     ]
-    pairs = np.unique(np.concatenate([row, some, some]) << BUCKET_BITS | np.concatenate([bucket, *steps]))
-    return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+    held = np.concatenate([row, pair_row, some, some]) << BUCKET_BITS | np.concatenate([bucket, pair_bucket, *steps])
+    held = np.unique(held)
+    return held >> BUCKET_BITS, held & ((1 << BUCKET_BITS) - 1)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +92,13 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> dict[int, float]:
     total, good = counts.where(F.col("bucket") < _SYMBOLS).agg(F.sum("raw"), F.sum("target")).first()
     if not good:
         return {}
-    expected = F.col("raw") * F.lit(good / total)
+    expected, others = F.col("raw") * F.lit(good / total), F.col("raw") - F.col("target")
     ratio = F.log((F.col("target") + 0.5) / (expected + 0.5))
-    sure = F.abs(F.col("target") - expected) >= MIN_DEVIATIONS * F.sqrt(expected)
-    telling = counts.where(sure & (F.abs(ratio) >= MIN_LOG_RATIO)).select("bucket", ratio.alias("ratio"))
+    # Twice the log of how much likelier the counts are with a rate of their own; unlike
+    # a variance it also holds for an n-gram in a few dozen documents.
+    excess = lambda seen, usual: F.when(seen > 0, seen * F.log(seen / usual)).otherwise(0.0)
+    surprise = 2 * (excess(F.col("target"), expected) + excess(others, F.col("raw") - expected))
+    telling = counts.where((surprise >= MIN_DEVIATIONS**2) & (F.abs(ratio) >= MIN_LOG_RATIO)).select("bucket", ratio.alias("ratio"))
     return {int(bucket): float(value) for bucket, value in telling.collect()}
 
 
