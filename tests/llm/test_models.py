@@ -49,6 +49,17 @@ def test_resampling_keeps_good_documents(spark):
     assert quality.resample(docs, labels.limit(0)).count() == 800
 
 
+def test_resampling_tells_documents_by_their_word_pairs(spark):
+    rng = random.Random(8)
+    good = lambda i: i % 4 > 0
+    apart = lambda i: ["cold", "w0", "fish"] if good(i) else ["w0", "cold", "fish"]
+    text = lambda i: " ".join([*(f"w{rng.randrange(1, 30)}" for _ in range(20)), *apart(i)])
+    docs = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(good(i)), 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.resample(docs, labels).collect()}
+    assert np.mean([(i in kept) == good(i) for i in range(600)]) > 0.98
+
+
 def test_kth_largest(spark):
     values = [float(i * 7919 % 1000) for i in range(500)] + [3.0] * 50
     rows = spark.createDataFrame([(v,) for v in values], "v double")
