@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ngramkb.operators.ranking import POSITION, sort_and_position
 from ngramkb.session import stage
+from ngramkb.sources.tables import spread
 
 MIN_LETTERS = 4
 # A word is taken for a misprint if one near it is this many times as frequent.
@@ -40,29 +42,37 @@ def _with_rival(words: DataFrame) -> DataFrame:
     return joined.where(f"most div {MIN_TIMES} >= total or total div {MIN_TIMES} >= least").select("word", "total")
 
 
+def word_rests(words: DataFrame) -> DataFrame:
+    """place, at, rest: a hash of what each of the ``words`` (place, word) leaves without
+    the character at each place of it. Words can be thousands of characters long, so
+    the rows hold numbers only."""
+    rest = lambda at: F.xxhash64(F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word"))))
+    rests = F.transform(F.sequence(F.lit(0), F.length("word") - 1), rest)
+    return words.select("place", F.posexplode(rests).alias("at", "rest"))
+
+
 def find_misprints(totals: DataFrame) -> DataFrame:
     """word, meant: each misprint with the word it stands for, which is none itself.
 
     ``totals`` holds word and total, a positive number. Of several words that could be
-    meant, the most frequent one is, then the smaller by code points.
+    meant, the most frequent one is, then the smaller by code points. A word's place in
+    that order stands for it until pairs are found.
     """
-    words = stage(_with_rival(stage(totals.where(F.length("word") >= MIN_LETTERS), "word-totals")), "rivals")
-    rest = lambda at: F.xxhash64(F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word"))))
-    rests = F.transform(F.sequence(F.lit(0), F.length("word") - 1), rest)
-    rests = stage(words.select("word", "total", F.posexplode(rests).alias("at", "rest")), "word-rests")
-    candidate = F.struct(F.negative("total").alias("order"), F.col("word").alias("meant"))
-
-    replaced = rests.groupBy("rest", "at").agg(F.min(candidate).alias("best"))
-    longer = replaced.groupBy("rest").agg(F.min("best").alias("best"))
-    shorter = words.select(F.xxhash64("word").alias("rest"), candidate.alias("best"))
-    near = [
-        rests.join(replaced, ["rest", "at"]),
-        words.withColumn("rest", F.xxhash64("word")).join(longer, "rest"),
-        rests.join(shorter, "rest"),
-    ]
-    near = [n.select("word", "total", "best.*").where(f"-order div {MIN_TIMES} >= total") for n in near]
-    near = near[0].union(near[1]).union(near[2]).where(F.levenshtein("word", "meant", 1) == 1)
-    found = near.groupBy("word").agg(F.min(F.struct("order", "meant")).alias("best")).select("word", "best.meant")
+    words = _with_rival(stage(totals.where(F.length("word") >= MIN_LETTERS), "word-totals"))
+    words = sort_and_position(words, [F.desc("total"), F.col("word")]).withColumnRenamed(POSITION, "place")
+    rests = stage(word_rests(spread(words, "place")), "word-rests")
+
+    replaced = rests.groupBy("rest", "at").agg(F.min("place").alias("meant"))
+    longer = replaced.groupBy("rest").agg(F.min("meant").alias("meant"))
+    whole = words.select("place", F.xxhash64("word").alias("rest"))
+    near = [rests.join(replaced, ["rest", "at"]), whole.join(longer, "rest"), rests.join(whole.withColumnRenamed("place", "meant"), "rest")]
+    near = [n.select("place", "meant").where("meant < place") for n in near]
+    near = near[0].union(near[1]).union(near[2]).distinct()
+    meant = words.select(F.col("place").alias("meant"), F.col("word").alias("meant_word"), F.col("total").alias("most"))
+    near = near.join(words, "place").join(meant, "meant").where(f"most div {MIN_TIMES} >= total")
+    near = near.where(F.levenshtein("word", "meant_word", 1) == 1)
+    found = near.groupBy("place").agg(F.min("meant").alias("meant"))
+    found = found.join(words, "place").join(meant, "meant").select("word", F.col("meant_word").alias("meant"))
     return _follow(stage(found, "misprints"))
 
 

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from ngramkb.operators.change_points import change_points
-from ngramkb.operators.misprints import find_misprints, replace_misprints
+from ngramkb.operators.misprints import find_misprints, replace_misprints, word_rests
 from ngramkb.plans import wording
 
 
@@ -37,6 +37,12 @@ def test_misprints_by_all_pairs(spark):
     assert got == {w: last(w) for w in meant} and any(meant[w] != last(w) for w in meant)
 
 
+def test_rests_hold_no_text(spark):
+    # A made-up word as long as the runs of letters in scans.
+    rests = word_rests(spark.createDataFrame([(0, "x" * 3000), (1, "word")], "place long, word string"))
+    assert rests.count() == 3004 and all(kind in ("int", "bigint") for _, kind in rests.dtypes)
+
+
 def test_replacing_keeps_the_counts(spark):
     rows = spark.createDataFrame([("a", "word", "c", 5), ("a", "wrd", "c", 2), ("wrd", "wrd", "wrd", 1)], "w1 string, w2 string, w3 string, r long")
     got = replace_misprints(rows, spark.createDataFrame([("wrd", "word")], "word string, meant string")).collect()
