@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ngramkb.operators.ranking import rank_within, top_k_within
+from ngramkb.plans.knowledge_base import write_knowledge_base
 
 
 def _data(spark):
@@ -59,3 +60,16 @@ def test_rank_property(spark, rows, parts):
         members = sorted((d for d in data if d[0] == g), key=lambda d: (-d[1], d[2]))
         want.update({d[2]: i for i, d in enumerate(members, 1)})
     assert got == want
+
+
+def test_only_last_groups_of_partitions_are_counted(spark, capsys):
+    rank_within(_data(spark), ["w1", "w2"], [F.desc("score"), F.col("name")]).explain()
+    plan = capsys.readouterr().out
+    assert "windowspecdefinition(_pid" in plan and "windowspecdefinition(w1" not in plan
+
+
+def test_sorted_stage_holds_no_whole_lines(spark, out_dir):
+    scored = spark.createDataFrame([("b c d", 0.25), ("a b c", 0.25)], "ngram string, prob double")
+    write_knowledge_base(scored, f"{out_dir}/text")
+    assert "_line" not in spark.read.parquet(f"{out_dir}/text-sorted").columns
+    assert [r.value for r in spark.read.text(f"{out_dir}/text").collect()] == [f"{g} \t0.25" + "0" * 18 for g in ("a b c", "b c d")]
