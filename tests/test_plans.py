@@ -52,6 +52,12 @@ def test_batch_filter_reaches_the_scan(spark, corpus_path):
     assert any("loaded_at" in ln for ln in pushed)
 
 
+def test_lines_are_not_split_to_find_a_field(spark, corpus_path):
+    lines = spark.read.parquet(corpus_path)
+    for parsed in (records.parse_ngram_records(lines), records.quarantine(lines)):
+        assert "split(line" not in plan_of(parsed)
+
+
 def test_pooled_scoring_plan(spark, corpus_path):
     counts = counting.fold_counts(records.cleaned_records(spark.read.parquet(corpus_path)))
     plan = plan_of(knowledge_base_rows(score_pooled(counts)))

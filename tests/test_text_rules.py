@@ -82,6 +82,13 @@ def test_line_validation(spark):
             assert parsed[i]["occurrences"] == occ, line
 
 
+def test_fields_of_a_line(spark):
+    df = spark.createDataFrame([(line,) for line, _, _ in [*LINES, ("\t\t\t", None, None), ("\ta", None, None)]], "line string")
+    for row in df.select("line", *(text.line_field("line", i).alias(f"f{i}") for i in range(4))).collect():
+        fields = row["line"].split("\t")
+        assert [row[f"f{i}"] for i in range(4)] == [*fields, None, None, None][:4]
+
+
 def test_year_is_four_digits_or_null(spark):
     df = spark.createDataFrame(
         [(1, "a b c\t1999\t1"), (2, "a b c\t99\t1"), (3, "a b c\t2k01\t1")], "key bigint, line string"
