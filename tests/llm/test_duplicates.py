@@ -156,6 +156,17 @@ def test_near_lines_are_found_as_by_all_pairs(spark):
     assert not any(i % 2 == 0 for i in got)
 
 
+def test_near_lines_that_share_only_a_common_phrase_are_found(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    rows = []
+    for i in range(0, 400, 2):  # two of ten words differ, and the phrase stands in every line
+        one, two = word(), word()
+        rows += [(i, f"{one} {word()} we hope to hear from you {word()} {two}"), (i + 1, f"{one} {word()} we hope to hear from you {word()} {two}")]
+    got = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == set(range(1, 400, 2))
+
+
 def test_very_long_lines_and_empty_tables(spark):
     rng = random.Random(9)
     own = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(60_000)]
