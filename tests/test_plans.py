@@ -86,3 +86,18 @@ def test_context_totals_aggregate_partially(spark, corpus_path):
     trigrams = corpus_trigrams(spark.read.parquet(corpus_path))
     plan = plan_of(prediction.context_totals(trigrams))
     assert "partial_sum" in plan
+
+
+@pytest.mark.parametrize(
+    "summed",
+    [
+        corpus_trigrams,
+        lambda lines: corpus_trigrams(lines).where("w1 <> 'w1'"),
+        lambda lines: counting.cleaned_fold_counts(records.parse_ngram_records(lines)),
+    ],
+)
+def test_lines_are_summed_before_their_ngram_is_cleaned(spark, corpus_path, summed):
+    """An n-gram has a line for each year, so it would be cleaned many times over."""
+    nodes = [node for node in plan_of(summed(spark.read.parquet(corpus_path))).split("\n\n") if node.strip().startswith("(")]
+    first = lambda word: next(i for i, node in enumerate(nodes) if word in node)
+    assert first("Exchange") < first("regexp_replace")
